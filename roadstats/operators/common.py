@@ -58,18 +58,21 @@ def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "p
 
 
 def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
-                    name: str = "position") -> DataFrame:
+                    name: str = "position", broadcast_groups: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group.
 
     Rows are numbered in (groups, order) globally, then each group's first
     global position is subtracted. The per-group minimum is a partial
     aggregate, and the join back is an equi-join on the group key that the
-    adaptive planner splits when one group is hot.
+    adaptive planner splits when one group is hot. ``broadcast_groups`` states
+    that the groups are few (such as shards), so their table is broadcast.
     """
     numbered = global_position(df, [*groups, *order], "_g")
     keys = [f"_k{i}" for i in range(len(groups))]
     first = (numbered.groupBy(*groups).agg(F.min("_g").alias("_g0"))
              .toDF(*keys, "_g0"))
+    if broadcast_groups:
+        first = F.broadcast(first)
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
     return (numbered.join(first, cond)
             .select(*df.columns, (F.col("_g") - F.col("_g0") + 1).alias(name)))
