@@ -36,8 +36,14 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """Quote-aware split of a delimited line into unquoted field texts."""
-    return F.transform(raw_fields(line, sep), unquote)
+    """Quote-aware split of a delimited line into unquoted field texts.
+
+    Lines without any quote character (almost all of them) take a plain
+    ``split``, which gives the same fields; only quoted lines use the regex.
+    """
+    plain = F.split(line, "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep, -1)
+    return F.when(F.contains(line, F.lit('"')), F.transform(raw_fields(line, sep), unquote)) \
+        .otherwise(plain)
 
 
 def strip_bom(text: Column) -> Column:

@@ -28,6 +28,24 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Largest table, in rows, that jobs bring to the driver as a local relation.
+LOCAL_MAX_ROWS = 200_000
+
+
+def bounded_local(df: DataFrame, max_rows: int = LOCAL_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Evaluate a small derived table once.
+
+    Returns ``(table, is_local)``. When ``df`` has at most ``max_rows`` rows it
+    becomes a local relation (computed once, then broadcast to every task by
+    the planner). Otherwise it is checkpointed in the shared checkpoint folder,
+    so later uses do not recompute it either, and joins with it shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema), True
+    return df.checkpoint(eager=True), False
+
+
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN, week_index
-from .common import checked_broadcast
+from .common import bounded_local
+
 
 STATUSES = ["before_origin", "accepted", "late", "pending"]
 
@@ -38,14 +39,20 @@ def _one_row(df: DataFrame) -> DataFrame:
     return F.broadcast(df.withColumn("_one", F.lit(1)))
 
 
-def day_completeness(markers: DataFrame) -> DataFrame:
-    """Per marked day: producers that closed it, marker messages, completeness."""
+def day_completeness(markers: DataFrame, producers: int | None = None) -> DataFrame:
+    """Per marked day: producers that closed it, marker messages, completeness.
+
+    A day is complete when the distinct producers that marked it reach
+    ``producers``, by default every producer seen with a dated marker.
+    """
     dated = markers.where(F.col("date").isNotNull())
     per_day = dated.groupBy("date").agg(
         F.count_distinct("producer").alias("producers_seen"),
         F.count(F.lit(1)).alias("markers"))
-    producers = dated.agg(F.count_distinct("producer").alias("_producers"))
-    return (per_day.withColumn("_one", F.lit(1)).join(_one_row(producers), "_one")
+    if producers is not None:
+        return per_day.withColumn("complete", F.col("producers_seen") >= F.lit(producers))
+    seen = dated.agg(F.count_distinct("producer").alias("_producers"))
+    return (per_day.withColumn("_one", F.lit(1)).join(_one_row(seen), "_one")
             .select("date", "producers_seen", "markers",
                     (F.col("producers_seen") == F.col("_producers")).alias("complete")))
 
@@ -91,15 +98,24 @@ def gate_table(markers: DataFrame, released: DataFrame) -> DataFrame:
             .withColumn("released", F.coalesce(F.col("released"), F.lit(False))))
 
 
+def local_markers(markers: DataFrame) -> DataFrame:
+    """The parsed markers, evaluated once (they are a tiny part of the log)."""
+    return bounded_local(markers)[0]
+
+
 def classify_readings(readings: DataFrame, markers: DataFrame, origin: DataFrame,
                       released: DataFrame | None = None) -> DataFrame:
     """Every well-formed reading with its cutoff and status.
 
     ``readings`` are well-formed parsed readings (any extra columns are kept).
+    The gate table (one row per partition and marked day) is evaluated once
+    and, within its size bound, broadcast, so readings are never shuffled.
     """
     if released is None:
         released = released_days(day_completeness(markers), origin)
-    gate = checked_broadcast(gate_table(markers, released))
+    gate, is_local = bounded_local(gate_table(markers, released))
+    if is_local:
+        gate = F.broadcast(gate)
     joined = (readings.join(gate, ["partition", "date"], "left")
               .withColumn("_one", F.lit(1)).join(_one_row(origin), "_one"))
     is_released = F.coalesce(F.col("released"), F.lit(False))

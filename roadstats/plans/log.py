@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gating, messages
+from ..operators.common import bounded_local
 from ..operators.common import global_position
 from ..session import fresh_location
 from ..sources.tables import read_traffic_log
@@ -54,15 +55,17 @@ def log_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
 def released_days(spark: SparkSession, tables_dir: str, origin: dt.date | None = None) -> DataFrame:
     decoded = decoded_log(spark, tables_dir)
     origin_df = gating.origin_frame(messages.good_readings(decoded), origin)
-    return gating.released_days(gating.day_completeness(messages.parse_markers(decoded)), origin_df)
+    markers = gating.local_markers(messages.parse_markers(decoded))
+    return gating.released_days(gating.day_completeness(markers), origin_df)
 
 
 def classified_readings(spark: SparkSession, tables_dir: str,
                         origin: dt.date | None = None) -> DataFrame:
     decoded = decoded_log(spark, tables_dir)
     readings = messages.good_readings(decoded)
-    return gating.classify_readings(readings, messages.parse_markers(decoded),
-                                    gating.origin_frame(readings, origin))
+    markers = gating.local_markers(messages.parse_markers(decoded))
+    origin_df = bounded_local(gating.origin_frame(readings, origin))[0]
+    return gating.classify_readings(readings, markers, origin_df)
 
 
 def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:

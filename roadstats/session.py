@@ -53,3 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/roadstats/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

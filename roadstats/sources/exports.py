@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip_bom
-from ..operators.common import BROADCAST_MAX_ROWS
+from ..operators.common import bounded_local
 
 # Header names of the export columns and the column names they get here.
 EXPORT_FIELDS = [
@@ -38,8 +38,9 @@ def _file_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_hfile", "_header", F.size(names).alias("header_fields"),
         *[F.array_position(names, F.lit(h)).cast("int").alias(f"_pos_{c}")
           for h, c in EXPORT_FIELDS])
-    texts = headers.select(F.col("_header").alias("_htext")).distinct()
-    if headers.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+    layout, is_local = bounded_local(layout)
+    texts = layout.select(F.col("_header").alias("_htext")).distinct()
+    if is_local:
         return F.broadcast(layout), F.broadcast(texts)
     return layout, texts
 

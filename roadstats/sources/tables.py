@@ -16,8 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one row group is read by a single task; parsing it
+    then runs on one core. Large inputs already have many splits and are left
+    alone (no extra shuffle). Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
 
 
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
