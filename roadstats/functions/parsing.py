@@ -51,6 +51,6 @@ def parse_day_first(raw: Column, padded: bool = False) -> Column:
 
 def parse_station_param(raw: Column) -> Column:
     """Requested station: trimmed digits, optionally '.' and zeros; else null."""
-    trimmed = F.trim(raw)
+    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(r"^[0-9]+(?:\.0*)?$"),
                   F.regexp_extract(trimmed, r"^([0-9]+)", 1).try_cast("bigint"))

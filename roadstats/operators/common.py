@@ -3,10 +3,11 @@
 * ``checked_broadcast`` broadcasts a side only after counting it against a row
   bound; above the bound the caller's plan falls back to a shuffle join.
 * ``global_position`` numbers rows in a total order without a single-partition
-  window: rows are range-partitioned and sorted, each partition is counted, and
-  a partition's first position is the sum of the counts before it (a bounded
-  table of one row per partition). A hot group is spread over many partitions
-  instead of landing in one task.
+  window: rows are range-partitioned, sorted and numbered within their
+  partition once (checkpointed), each partition is counted, and a partition's
+  first position is the sum of the counts before it (a bounded table of one
+  row per partition). A hot group is spread over many partitions instead of
+  landing in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Largest side, in rows, that jobs broadcast. Above it they shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -43,6 +46,7 @@ def bounded_local(df: DataFrame, max_rows: int = LOCAL_MAX_ROWS) -> tuple[DataFr
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         return df.sparkSession.createDataFrame(rows, df.schema), True
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True), False
 
 
@@ -64,6 +68,11 @@ def global_position(df: DataFrame, order: Sequence[str | Column], name: str = "p
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    # Range bounds come from sampling, and a second evaluation may sample other
+    # rows; number the rows once and keep them in the shared checkpoint folder
+    # so the counts and the rows agree.
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a proven bound, so the offsets are broadcast.
     offsets = counts.select(
@@ -91,6 +100,6 @@ def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[str |
              .toDF(*keys, "_g0"))
     if broadcast_groups:
         first = F.broadcast(first)
-    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys, strict=True)]
     return (numbered.join(first, cond)
             .select(*df.columns, (F.col("_g") - F.col("_g0") + 1).alias(name)))

@@ -89,7 +89,8 @@ def stats_for(stats: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def station_documents(facts: DataFrame, stats: DataFrame, resolved: DataFrame) -> DataFrame:
-    """One document per requested station: its facts by date then id, and its stats.
+    """One document per requested station: its facts by date then id (missing
+    dates last), and its stats.
 
     A document nests all of a station's facts by definition; the facts are
     filtered to requested stations before the one shuffle that builds them.
@@ -99,7 +100,8 @@ def station_documents(facts: DataFrame, stats: DataFrame, resolved: DataFrame) -
     transits = (facts.join(wanted, "station_id", "left_semi")
                 .groupBy("station_id")
                 .agg(F.array_sort(F.collect_list(F.struct(
-                    "date", "_id", F.struct(*FACT_FIELDS).alias("fact")))).alias("_sorted"))
+                    F.col("date").isNull().alias("_undated"), "date", "_id",
+                    F.struct(*FACT_FIELDS).alias("fact")))).alias("_sorted"))
                 .select("station_id", F.transform("_sorted", lambda x: x["fact"]).alias("transits")))
     stat_rows = (stats.join(wanted, "station_id", "left_semi")
                  .select("station_id", F.array(F.struct(*STATS_FIELDS)).alias("stats")))

@@ -20,9 +20,11 @@ from .common import position_within
 
 
 def daily_series(facts: DataFrame) -> DataFrame:
-    """Facts with a position per station (by date, then id) and the average line."""
+    """Facts with a position per station (by date, then id; missing dates last)
+    and the station's average line."""
     with_station = facts.where(F.col("station_id").isNotNull())
-    positioned = position_within(with_station, ["station_id"], ["date", "_id"])
+    positioned = position_within(with_station, ["station_id"],
+                                 [F.col("date").asc_nulls_last(), F.col("_id").asc_nulls_last()])
     averages = stats.daily_average(facts)
     return (positioned.join(averages, "station_id", "left")
             .select("_id", "station_id", "position", "date",

@@ -29,7 +29,7 @@ from .. import schemas
 from ..functions.calendar import DEFAULT_ORIGIN, noon
 from ..operators import gating, messages, stats
 from ..operators.common import bounded_local
-from ..session import fresh_location, path_exists
+from ..session import checkpoint_root, fresh_location, path_exists
 from ..sources import store
 from ..sources.tables import read_traffic_log, read_transit_docs
 
@@ -197,6 +197,7 @@ def upsert_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
         merged = current.join(docs.select("doc_id"), "doc_id", "left_anti").unionByName(docs)
         # The merge reads the days it replaces: cut the lineage in the shared
         # checkpoint folder before overwriting them.
+        checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
     else:
         merged = docs

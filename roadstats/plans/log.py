@@ -108,3 +108,46 @@ def read_log_from_offset(spark: SparkSession, tables_dir: str,
         log = log.where(F.col("offset") >= F.lit(from_offset))
     decoded = messages.decode_envelope(log)
     return decoded.select("partition", "offset", "key_text", "value_text")
+
+
+# Reference SQL (DuckDB, over the input tables registered as views under their
+# names) stating what the queries above return, in their plain formulation.
+
+LOG_HIGH_WATER_SQL = """
+SELECT "partition", max("offset") AS max_offset, min("offset") AS min_offset,
+       count(*) AS messages
+FROM traffic_log GROUP BY "partition"
+"""
+
+PARSE_MARKERS_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", substr(decode("value"), 12) AS rest
+  FROM traffic_log WHERE starts_with(decode("value"), 'END_OF_DAY:')),
+s AS (
+  SELECT "partition", "offset",
+         CASE WHEN strpos(rest, ', ') > 0 THEN substr(rest, 1, strpos(rest, ', ') - 1)
+              ELSE rest END AS marker_text,
+         CASE WHEN strpos(rest, ', ') > 0 THEN substr(rest, strpos(rest, ', ') + 2) END
+           AS producer
+  FROM m)
+SELECT "partition", "offset", marker_text, producer,
+       CASE WHEN regexp_full_match(marker_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(marker_text, '%d/%m/%Y') AS DATE) END AS "date"
+FROM s
+"""
+
+DAY_COMPLETENESS_SQL = f"""
+WITH markers AS ({PARSE_MARKERS_SQL}),
+dated AS (SELECT * FROM markers WHERE "date" IS NOT NULL),
+total AS (SELECT count(DISTINCT producer) AS producers FROM dated)
+SELECT "date", count(DISTINCT producer) AS producers_seen, count(*) AS markers,
+       count(DISTINCT producer) = (SELECT producers FROM total) AS complete
+FROM dated GROUP BY "date"
+"""
+
+MARKER_SUMMARY_SQL = f"""
+WITH markers AS ({PARSE_MARKERS_SQL})
+SELECT "partition", producer, marker_text, max("date") AS "date", count(*) AS markers,
+       min("offset") AS first_offset, max("offset") AS last_offset, count(*) > 1 AS repeated
+FROM markers GROUP BY "partition", producer, marker_text
+"""

@@ -79,3 +79,68 @@ def stats_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_stats(result, path)
     store.write_stats(result, path)
     return store.read_stats(spark, path)
+
+
+# Reference SQL (DuckDB, over the input tables registered as views under their
+# names) stating what the queries above return, in their plain formulation.
+
+READ_DAILY_SQL = """
+SELECT _id,
+       CAST(station_id AS BIGINT) AS station_id,
+       station_name,
+       CAST(timezone('UTC', "date") AS DATE) AS "date",
+       CAST(total_transits AS BIGINT) AS total_transits,
+       CASE WHEN regexp_full_match(day_of_week, '[+-]?[0-9]+')
+            THEN TRY_CAST(day_of_week AS INTEGER) END AS day_of_week,
+       week
+FROM transit_docs
+"""
+
+DAILY_AVERAGE_SQL = f"""
+WITH facts AS ({READ_DAILY_SQL})
+SELECT station_id, CAST(trunc(avg(total_transits)) AS BIGINT) AS daily_avg
+FROM facts WHERE station_id IS NOT NULL GROUP BY station_id
+"""
+
+WEEKDAY_AVERAGE_SQL = f"""
+WITH facts AS ({READ_DAILY_SQL})
+SELECT station_id, day_of_week, CAST(trunc(avg(total_transits)) AS BIGINT) AS "avg"
+FROM facts WHERE station_id IS NOT NULL AND day_of_week IS NOT NULL
+GROUP BY station_id, day_of_week
+"""
+
+WEEKLY_TOTAL_SQL = f"""
+WITH facts AS ({READ_DAILY_SQL})
+SELECT station_id, week, CAST(sum(total_transits) AS BIGINT) AS total
+FROM facts WHERE station_id IS NOT NULL AND week IS NOT NULL
+GROUP BY station_id, week
+"""
+
+UPDATED_TO_SQL = f"""
+WITH facts AS ({READ_DAILY_SQL})
+SELECT station_id, strftime(max("date"), '%Y-%m-%d') AS updated_to
+FROM facts WHERE station_id IS NOT NULL GROUP BY station_id
+"""
+
+CALENDAR_COLUMNS_SQL = f"""
+WITH facts AS ({READ_DAILY_SQL}),
+cal AS (
+  SELECT _id, "date", CAST("date" AS TIMESTAMP) + INTERVAL 12 HOUR AS noon,
+         CAST(greatest(1, floor(date_diff('day', DATE '2024-12-30', "date") / 7) + 1) AS INTEGER)
+           AS computed_week,
+         CAST(isodow("date") AS INTEGER) AS iso_weekday, week AS stored_week
+  FROM facts)
+SELECT _id, "date", noon, computed_week AS week, iso_weekday,
+       computed_week = stored_week AS week_matches
+FROM cal
+"""
+
+RESTART_DUPLICATES_SQL = """
+SELECT CAST(station_id AS BIGINT) AS station_id, station_name,
+       CAST(timezone('UTC', "date") AS DATE) AS "date",
+       CAST(total_transits AS BIGINT) AS total_transits, day_of_week, week,
+       count(*) AS copies
+FROM transit_docs
+GROUP BY ALL
+HAVING count(*) >= 2
+"""

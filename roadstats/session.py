@@ -36,17 +36,20 @@ def build_session(master: str = "local[*]", app_name: str = "roadstats",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Jobs never fall back to a machine-local folder: on a
-    cluster that folder would not be visible to other executors.
+    It is read from the session: the context's checkpoint directory, else
+    ``spark.checkpoint.dir``. When neither is set, the jobs use a folder
+    under the session's warehouse directory (the cluster's shared table
+    store) and make it the checkpoint directory, never a machine-local
+    temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write state")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/roadstats_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
