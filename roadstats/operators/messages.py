@@ -96,3 +96,47 @@ def payload_rejects(decoded: DataFrame) -> DataFrame:
 def readings_for_day(decoded: DataFrame, day) -> DataFrame:
     """Well-formed readings of one day, whatever their status against markers."""
     return good_readings(decoded).where(F.col("date") == F.lit(day))
+
+
+def parse_log(decoded: DataFrame) -> DataFrame:
+    """Every message with its reading fields, marker fields and reject reason.
+
+    One projection parses the whole log, so a job that needs readings,
+    markers and rejects can evaluate (and checkpoint) it once.
+    """
+    readings = _readings(decoded.where(F.col("kind") == "reading"))
+    markers = _markers(decoded).withColumnRenamed("date", "marker_date")
+    others = decoded.where(F.col("kind") == "empty")
+    cols = [*decoded.columns, *READING_COLUMNS, "ok", "marker_text", "producer", "marker_date"]
+
+    types = {"date": "date", "day_of_week": "int", "station_id": "bigint",
+             "station_name": "string", "total_transits": "bigint", "ok": "boolean",
+             "marker_text": "string", "producer": "string", "marker_date": "date"}
+
+    def fill(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c)
+                           for c in cols])
+
+    typed = fill(readings).unionByName(fill(markers)).unionByName(fill(others))
+    reason = (F.when(F.col("kind") == "empty", F.lit("empty"))
+              .when((F.col("kind") == "reading") & ~F.col("ok"), F.lit("bad_reading"))
+              .when((F.col("kind") == "marker") & F.col("marker_date").isNull(), F.lit("bad_marker")))
+    return typed.withColumn("reason", reason)
+
+
+def readings_of(parsed: DataFrame) -> DataFrame:
+    """Well-formed readings of a parsed log."""
+    return (parsed.where((F.col("kind") == "reading") & F.col("ok"))
+            .select("partition", "offset", *READING_COLUMNS))
+
+
+def markers_of(parsed: DataFrame) -> DataFrame:
+    """Markers of a parsed log, as ``parse_markers`` gives them."""
+    return (parsed.where(F.col("kind") == "marker")
+            .select("partition", "offset", "marker_text", "producer",
+                    F.col("marker_date").alias("date")))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Payload rejects of a parsed log, as ``payload_rejects`` gives them."""
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)

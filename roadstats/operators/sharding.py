@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .common import global_position, position_within
 
 
 def shard_boundaries(station_ids: DataFrame, k: int = 2) -> dict[int, int]:
     """Largest station id of each shard s < k, keyed by s (empty shards absent)."""
-    ids = station_ids.select("station_id").where(F.col("station_id").isNotNull()).distinct()
+    # The distinct ids are counted and ranked: evaluate them once.
+    checkpoint_root(station_ids.sparkSession)
+    ids = (station_ids.select("station_id").where(F.col("station_id").isNotNull()).distinct()
+           .checkpoint(eager=True))
     n = ids.count()
     rank_of = {s: (s * n) // k for s in range(1, k) if (s * n) // k >= 1}
     if not rank_of:

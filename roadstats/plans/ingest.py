@@ -90,9 +90,11 @@ def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
     ``republish`` rewrites every released day, not only new ones (used when
     the fact table was reloaded from another store).
     """
-    decoded = messages.decode_envelope(log)
-    readings = messages.good_readings(decoded)
-    markers = gating.local_markers(messages.parse_markers(decoded))
+    # Parse the log once; the gate, the facts and both reports read the result.
+    checkpoint_root(spark)
+    parsed = messages.parse_log(messages.decode_envelope(log)).checkpoint(eager=True)
+    readings = messages.readings_of(parsed)
+    markers = gating.local_markers(messages.markers_of(parsed))
     origin_df = bounded_local(gating.origin_frame(readings, origin))[0]
     released = gating.released_days(gating.day_completeness(markers, producers), origin_df)
     released_list = sorted(r["date"] for r in released.collect())
@@ -110,7 +112,7 @@ def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
         store.write_daily(facts, state.daily, extra_columns=extra)
     refresh_stats(spark, state)
     gating.late_readings(classified).write.mode("overwrite").parquet(state.late)
-    messages.payload_rejects(decoded).write.mode("overwrite").parquet(state.rejects)
+    messages.rejects_of(parsed).write.mode("overwrite").parquet(state.rejects)
     if new_days:
         (spark.createDataFrame([(d,) for d in new_days], PUBLISHED)
          .write.mode("append").parquet(state.published))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN
 from ..operators import cleaning, replay, sharding
-from ..session import fresh_location
+from ..session import checkpoint_root, fresh_location
 from ..sources import exports, log as logsink, shards
 from ..sources.tables import read_export_lines
 
@@ -117,7 +117,8 @@ def _published(spark: SparkSession, path: str, from_offset: int) -> DataFrame:
 def message_log(spark: SparkSession, tables_dir: str, partition: int = 0, from_offset: int = 0,
                 origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
     """Publish readings and markers of all shards to one log partition; read back."""
-    sharded = shard_rows(spark, tables_dir)
+    checkpoint_root(spark)
+    sharded = shard_rows(spark, tables_dir).checkpoint(eager=True)
     path = _publish(spark, sharded, origin, partition, None)
     return _published(spark, path, from_offset)
 
@@ -131,9 +132,12 @@ def prepare_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     sorted CSV under ``<out>/shards``. Returns the clean rows with their shard.
     """
     out = out_dir or fresh_location(spark, "prepare_shards")
-    lines = _lines(spark, tables_dir)
-    cleaning.export_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
-    sharded = sharding.shard_rows(cleaning.drop_zero_counts(lines), k)
+    # Every line is typed once; rejects, shard boundaries and shards read the result.
+    typed = cleaning.data_lines(_lines(spark, tables_dir)).checkpoint(eager=True)
+    (typed.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out}/rejects"))
+    clean = typed.where(F.col("status") == "clean").select(*cleaning.CLEAN_COLUMNS)
+    sharded = sharding.shard_rows(clean, k)
     shards.write_shards(sharded, f"{out}/shards")
     return sharded.select("shard", "date", "day_of_week", "station_id", "station_name",
                           "total_transits", "file_name", "line_no")

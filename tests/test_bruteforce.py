@@ -118,3 +118,12 @@ def test_released_facts_are_accepted_readings(spark, sf001):
     accepted = classified.where(F.col("status") == "accepted")
     assert facts.count() == accepted.count()
     assert facts.where(F.col("week") < 1).count() == 0
+
+
+def test_one_pass_parse_equals_separate_parsers(spark, tables):
+    from .helpers import rows_of
+    decoded = messages.decode_envelope(read_traffic_log(spark, tables))
+    parsed = messages.parse_log(decoded)
+    assert rows_of(messages.readings_of(parsed)) == rows_of(messages.good_readings(decoded))
+    assert rows_of(messages.markers_of(parsed)) == rows_of(messages.parse_markers(decoded))
+    assert rows_of(messages.rejects_of(parsed)) == rows_of(messages.payload_rejects(decoded))
