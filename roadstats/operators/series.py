@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN, week_range_label, weekday_label
 from . import stats
-from .common import position_within
+from .common import global_position
 
 
 def daily_series(facts: DataFrame) -> DataFrame:
     """Facts with a position per station (by date, then id; missing dates last)
     and the station's average line."""
     with_station = facts.where(F.col("station_id").isNotNull())
-    positioned = position_within(with_station, ["station_id"],
-                                 [F.col("date").asc_nulls_last(), F.col("_id").asc_nulls_last()])
-    averages = stats.daily_average(facts)
-    return (positioned.join(averages, "station_id", "left")
-            .select("_id", "station_id", "position", "date",
-                    F.date_format("date", "dd/MM/yy").alias("label"), "total_transits",
-                    F.coalesce(F.col("daily_avg"), F.lit(0).cast("bigint")).alias("avg_line")))
+    numbered = global_position(
+        with_station, ["station_id", F.col("date").asc_nulls_last(), F.col("_id").asc_nulls_last()],
+        "_g")
+    # One partial aggregate per station gives both its first position and its
+    # average, so the rows are joined back once.
+    per_station = numbered.groupBy(F.col("station_id").alias("_sid")).agg(
+        F.min("_g").alias("_g0"), F.sum("total_transits").alias("_s"),
+        F.count("total_transits").alias("_c"))
+    return (numbered.join(per_station, F.col("station_id") == F.col("_sid"))
+            .select("_id", "station_id", (F.col("_g") - F.col("_g0") + 1).alias("position"),
+                    "date", F.date_format("date", "dd/MM/yy").alias("label"), "total_transits",
+                    F.coalesce(stats.truncated_mean("_s", "_c"), F.lit(0).cast("bigint"))
+                    .alias("avg_line")))
 
 
 def weekday_series(facts: DataFrame) -> DataFrame:
@@ -50,12 +56,12 @@ def weekly_series(facts: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFra
 
 def chart_series(facts: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
     """All series of all stations as (station_id, series, position, label, value)."""
-    daily = daily_series(facts)
+    both = F.array(F.struct(F.lit("daily").alias("series"), F.col("total_transits").alias("value")),
+                   F.struct(F.lit("daily_avg").alias("series"), F.col("avg_line").alias("value")))
+    daily = daily_series(facts).select("station_id", "position", "label",
+                                       F.inline(both))
     parts = [
-        daily.select("station_id", F.lit("daily").alias("series"), "position", "label",
-                     F.col("total_transits").alias("value")),
-        daily.select("station_id", F.lit("daily_avg").alias("series"), "position", "label",
-                     F.col("avg_line").alias("value")),
+        daily.select("station_id", "series", "position", "label", "value"),
         weekday_series(facts).select("station_id", F.lit("weekday").alias("series"), "position",
                                      "label", F.col("avg").alias("value")),
         weekly_series(facts, origin).select("station_id", F.lit("weekly").alias("series"),

@@ -30,9 +30,12 @@ def write_log(messages: DataFrame, sink: str, fmt: str = "parquet",
         (records.drop("offset").write.format("kafka").options(**(options or {}))
          .option("topic", topic).save())
         return
+    # No shuffle: each task writes its rows in offset order. Messages numbered
+    # by a range-partitioned ranking arrive as contiguous offset ranges, so
+    # every file holds one range.
     (records.withColumn("timestamp", F.current_timestamp())
      .withColumn("timestamp_type", F.lit(0))
-     .repartition("partition").sortWithinPartitions("partition", "offset")
+     .sortWithinPartitions("partition", "offset")
      .write.mode("overwrite").format(fmt).options(**(options or {})).save(sink))
 
 

@@ -35,9 +35,13 @@ def stored_facts(docs: DataFrame) -> DataFrame:
 
 def write_daily(facts: DataFrame, path: str, fmt: str = "parquet",
                 extra_columns: tuple[str, ...] = ()) -> None:
-    """Write facts partitioned by date, replacing only the days present."""
+    """Write facts partitioned by date, replacing only the days present.
+
+    Rows are range-partitioned on (date, station), so each task writes few
+    days and a day with very many facts is spread over several tasks.
+    """
     (facts.select(*FACT_COLUMNS, *extra_columns)
-     .repartition("date")
+     .repartitionByRange("date", "station_id")
      .write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").save(path))
