@@ -203,7 +203,9 @@ def upsert_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
         merged = merged.checkpoint(eager=True)
     else:
         merged = docs
-    (merged.repartition("_day").write.mode("overwrite")
+    # Range-partitioned on (day, id): each task writes few days, and a day
+    # with very many documents is spread over several tasks.
+    (merged.repartitionByRange("_day", "doc_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadstats.plans import log as logjobs
-from roadstats.plans import lookup, statistics
+from roadstats.plans import lookup, monitoring, statistics
 
 from .helpers import duck_connection, duck_rows, rows_of
 
@@ -32,6 +32,8 @@ CASES = [
     (logjobs.parse_markers, logjobs.PARSE_MARKERS_SQL),
     (logjobs.day_completeness, logjobs.DAY_COMPLETENESS_SQL),
     (logjobs.marker_summary, logjobs.MARKER_SUMMARY_SQL),
+    (monitoring.station_gaps, monitoring.STATION_GAPS_SQL),
+    (monitoring.network_daily_total, monitoring.NETWORK_DAILY_TOTAL_SQL),
 ]
 
 
