@@ -35,19 +35,23 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 LOCAL_MAX_ROWS = 200_000
 
 
-def bounded_local(df: DataFrame, max_rows: int = LOCAL_MAX_ROWS) -> tuple[DataFrame, bool]:
+def bounded_local(df: DataFrame, max_rows: int = LOCAL_MAX_ROWS,
+                  broadcast_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Evaluate a small derived table once.
 
-    Returns ``(table, is_local)``. When ``df`` has at most ``max_rows`` rows it
-    becomes a local relation (computed once, then broadcast to every task by
-    the planner). Otherwise it is checkpointed in the shared checkpoint folder,
-    so later uses do not recompute it either, and joins with it shuffle.
+    Returns ``(table, broadcastable)``. When ``df`` has at most ``max_rows``
+    rows it becomes a local relation (computed once, then broadcast to every
+    task by the planner). Otherwise it is checkpointed in the shared
+    checkpoint folder, so later uses do not recompute it either, and it is
+    broadcastable only while it has at most ``broadcast_rows`` rows; beyond
+    that, joins with it shuffle.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         return df.sparkSession.createDataFrame(rows, df.schema), True
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True), False
+    kept = df.checkpoint(eager=True)
+    return kept, kept.limit(broadcast_rows + 1).count() <= broadcast_rows
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -92,14 +96,14 @@ def position_within(df: DataFrame, groups: Sequence[str], order: Sequence[str |
     global position is subtracted. The per-group minimum is a partial
     aggregate, and the join back is an equi-join on the group key that the
     adaptive planner splits when one group is hot. ``broadcast_groups`` states
-    that the groups are few (such as shards), so their table is broadcast.
+    that the groups are few (such as shards), so their table is broadcast;
+    otherwise it is broadcast only after its size is checked.
     """
     numbered = global_position(df, [*groups, *order], "_g")
     keys = [f"_k{i}" for i in range(len(groups))]
     first = (numbered.groupBy(*groups).agg(F.min("_g").alias("_g0"))
              .toDF(*keys, "_g0"))
-    if broadcast_groups:
-        first = F.broadcast(first)
+    first = F.broadcast(first) if broadcast_groups else checked_broadcast(first)
     cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys, strict=True)]
     return (numbered.join(first, cond)
             .select(*df.columns, (F.col("_g") - F.col("_g0") + 1).alias(name)))

@@ -113,8 +113,8 @@ def classify_readings(readings: DataFrame, markers: DataFrame, origin: DataFrame
     """
     if released is None:
         released = released_days(day_completeness(markers), origin)
-    gate, is_local = bounded_local(gate_table(markers, released))
-    if is_local:
+    gate, small = bounded_local(gate_table(markers, released))
+    if small:
         gate = F.broadcast(gate)
     joined = (readings.join(gate, ["partition", "date"], "left")
               .withColumn("_one", F.lit(1)).join(_one_row(origin), "_one"))

@@ -24,9 +24,14 @@ def station_ids(facts: DataFrame) -> DataFrame:
 
 
 def resolve_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each request with the station id it names (or null) and whether it is known."""
+    """Each request with the station id it names (or null) and whether it is known.
+
+    Many requests name the same station (the dashboard's default one above
+    all), so the requests are never shuffled on the station id: the known ids,
+    one row per station, are broadcast after a size check.
+    """
     resolved = requests.withColumn("station_id", parse_station_param(F.col("station_param")))
-    known = station_ids(facts).withColumn("known", F.lit(True))
+    known = checked_broadcast(station_ids(facts).withColumn("known", F.lit(True)))
     return (resolved.join(known, "station_id", "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
 

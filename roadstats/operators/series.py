@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN, week_range_label, weekday_label
 from . import stats
-from .common import global_position
+from .common import checked_broadcast, global_position
 
 
 def daily_series(facts: DataFrame) -> DataFrame:
@@ -27,10 +27,11 @@ def daily_series(facts: DataFrame) -> DataFrame:
         with_station, ["station_id", F.col("date").asc_nulls_last(), F.col("_id").asc_nulls_last()],
         "_g")
     # One partial aggregate per station gives both its first position and its
-    # average, so the rows are joined back once.
-    per_station = numbered.groupBy(F.col("station_id").alias("_sid")).agg(
+    # average, so the rows are joined back once; with one row per station it
+    # is broadcast after a size check, so the facts are not shuffled again.
+    per_station = checked_broadcast(numbered.groupBy(F.col("station_id").alias("_sid")).agg(
         F.min("_g").alias("_g0"), F.sum("total_transits").alias("_s"),
-        F.count("total_transits").alias("_c"))
+        F.count("total_transits").alias("_c")))
     return (numbered.join(per_station, F.col("station_id") == F.col("_sid"))
             .select("_id", "station_id", (F.col("_g") - F.col("_g0") + 1).alias("position"),
                     "date", F.date_format("date", "dd/MM/yy").alias("label"), "total_transits",

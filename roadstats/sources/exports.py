@@ -38,9 +38,9 @@ def _file_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_hfile", "_header", F.size(names).alias("header_fields"),
         *[F.array_position(names, F.lit(h)).cast("int").alias(f"_pos_{c}")
           for h, c in EXPORT_FIELDS])
-    layout, is_local = bounded_local(layout)
+    layout, small = bounded_local(layout)
     texts = layout.select(F.col("_header").alias("_htext")).distinct()
-    if is_local:
+    if small:
         return F.broadcast(layout), F.broadcast(texts)
     return layout, texts
 
