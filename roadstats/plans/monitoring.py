@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import monitoring
+from ..operators import gating, messages, monitoring
+from ..operators.common import bounded_local
+from .log import decoded_log
 from .statistics import READ_DAILY_SQL, facts
 
 
@@ -18,6 +21,26 @@ def network_daily_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.network_daily_total(facts(spark, tables_dir))
 
 
+def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts against the facts the log releases, per station and day.
+
+    Compared days: the days the log releases (origin: its earliest well-formed
+    reading) that lie within the stored facts' first and last date. The log is
+    parsed once; its released days and the stored date span are bounded
+    (one row per calendar day, and one row).
+    """
+    decoded = decoded_log(spark, tables_dir)
+    readings = messages.good_readings(decoded)
+    markers = gating.local_markers(messages.parse_markers(decoded))
+    origin = bounded_local(gating.origin_frame(readings))[0]
+    released = bounded_local(gating.released_days(gating.day_completeness(markers), origin))[0]
+    stored = facts(spark, tables_dir).where(F.col("date").isNotNull())
+    span = stored.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")).first()
+    days = released.where(F.col("date").between(F.lit(span["_lo"]), F.lit(span["_hi"])))
+    log_facts = gating.released_facts(gating.classify_readings(readings, markers, origin, released))
+    return monitoring.reconcile_facts(stored, log_facts, days)
+
+
 # Reference SQL (DuckDB, over the input tables registered as views under their
 # names) stating what the queries above return, in their plain formulation.
 

@@ -58,8 +58,10 @@ def cleaned_exports(tables_dir):
     return out
 
 
-def reading_statuses(tables_dir):
-    """{(partition, offset): (date, station_id, cutoff, status)} for well-formed readings."""
+def _log_gate(tables_dir):
+    """Parsed readings (partition, offset, date, station, count), released days,
+    first marker offsets per (partition, producer, day), producers per
+    partition, and the origin."""
     rows = duckdb.sql(f"select \"partition\", \"offset\", decode(\"value\") from "
                       f"'{tables_dir}/traffic_log.parquet'").fetchall()
     markers, readings = [], []
@@ -76,7 +78,7 @@ def reading_statuses(tables_dir):
         ints = [re.fullmatch(r"-?[0-9]+", x or "") for x in (f[1:3] + f[4:5])] if len(f) == 5 else []
         d = _date(f[0], True) if len(f) == 5 else None
         if len(f) == 5 and d and all(ints):
-            readings.append((p, o, d, int(f[2])))
+            readings.append((p, o, d, int(f[2]), int(f[4])))
     dated = [m for m in markers if m[3] is not None]
     producers = {m[2] for m in dated if m[2] is not None}
     seen = {}
@@ -99,8 +101,13 @@ def reading_statuses(tables_dir):
     for p, o, prod, d in dated:
         if prod is not None:
             in_part.setdefault(p, set()).add(prod)
+    return readings, released, first, in_part, origin
+
+
+def _statuses(tables_dir):
+    readings, released, first, in_part, origin = _log_gate(tables_dir)
     out = {}
-    for p, o, d, sid in readings:
+    for p, o, d, sid, total in readings:
         offs = [first.get((p, prod, d)) for prod in in_part.get(p, ())]
         cut = max(offs) if offs and all(x is not None for x in offs) else None
         if d < origin:
@@ -111,5 +118,42 @@ def reading_statuses(tables_dir):
             s = "late"
         else:
             s = "pending"
-        out[(p, o)] = (d, sid, cut, s)
+        out[(p, o)] = (d, sid, cut, s, total)
+    return out, released
+
+
+def reading_statuses(tables_dir):
+    """{(partition, offset): (date, station_id, cutoff, status)} for well-formed readings."""
+    return {k: v[:4] for k, v in _statuses(tables_dir)[0].items()}
+
+
+def reconciliation(tables_dir):
+    """{(station_id, date): (stored_facts, stored_total, log_facts, log_total, status)}"""
+    statuses, released = _statuses(tables_dir)
+    stored_rows = duckdb.sql(
+        f"select station_id, cast(timezone('UTC', \"date\") as date), total_transits "
+        f"from '{tables_dir}/transit_docs.parquet' where \"date\" is not null").fetchall()
+    if not stored_rows:
+        return {}
+    lo, hi = min(r[1] for r in stored_rows), max(r[1] for r in stored_rows)
+    days = {d for d in released if lo <= d <= hi}
+
+    def add(acc, key, total):
+        n, s = acc.get(key, (0, None))
+        acc[key] = (n + 1, s if total is None else (s or 0) + total)
+
+    stored, log = {}, {}
+    for sid, d, total in stored_rows:
+        if d in days:
+            add(stored, (sid, d), total)
+    for d, sid, _, status, total in statuses.values():
+        if status == "accepted" and d in days:
+            add(log, (sid, d), total)
+    out = {}
+    for key in set(stored) | set(log):
+        sn, st = stored.get(key, (None, None))
+        ln, lt = log.get(key, (None, None))
+        status = ("missing_in_store" if sn is None else "missing_in_log" if ln is None
+                  else "count_differs" if sn != ln else "total_differs" if st != lt else "match")
+        out[key] = (sn, st, ln, lt, status)
     return out

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from roadstats.operators import cleaning, gating, messages, replay, sharding
 from roadstats.plans import log as logjobs
-from roadstats.plans import preparation
+from roadstats.plans import monitoring, preparation
 from roadstats.sources.tables import read_export_lines, read_traffic_log
 
-from .bruteforce import cleaned_exports, reading_statuses
+from .bruteforce import cleaned_exports, reading_statuses, reconciliation
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -127,3 +127,11 @@ def test_one_pass_parse_equals_separate_parsers(spark, tables):
     assert rows_of(messages.readings_of(parsed)) == rows_of(messages.good_readings(decoded))
     assert rows_of(messages.markers_of(parsed)) == rows_of(messages.parse_markers(decoded))
     assert rows_of(messages.rejects_of(parsed)) == rows_of(messages.payload_rejects(decoded))
+
+
+def test_fact_reconciliation_matches_plain_python(spark, tables):
+    want = reconciliation(tables)
+    got = {(r.station_id, r.date): (r.stored_facts, r.stored_total, r.log_facts, r.log_total,
+                                    r.status)
+           for r in monitoring.fact_reconciliation(spark, tables).collect()}
+    assert got == want

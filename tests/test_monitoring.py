@@ -52,3 +52,33 @@ def test_network_daily_total(spark):
     }
     total_facts = sum(v[1] + v[3] for v in got.values())
     assert total_facts == len(FACTS)
+
+
+def test_reconcile_facts_covers_every_status(spark):
+    # Invented stored and released facts (made up for the test).
+    stored = facts(spark).where("date is not null")
+    released = spark.createDataFrame([
+        (12, "Via Nord", D(2025, 1, 1), 100, 3, 1),     # match
+        (12, "Via Nord", D(2025, 1, 2), 80, 4, 1),      # the store holds it twice
+        (12, "Via Nord", D(2025, 1, 4), 75, 6, 1),      # another count
+        (12, "Via Nord", D(2025, 1, 5), 10, 7, 1),      # the store lost it
+        (7, "Via Sud", D(2025, 1, 4), 11, 6, 1),        # stored total was damaged
+        (0, "", D(2025, 1, 1), 3, 0, 1),
+        (0, "", D(2025, 1, 1), 4, 0, 1),                # station 0 matches as a whole
+        (12, "Via Nord", D(2025, 1, 20), 1, 1, 3),      # outside the compared days
+    ], schemas.DAILY_FACT)
+    days = spark.createDataFrame([(D(2025, 1, d),) for d in (1, 2, 4, 5, 8)], "date date")
+    got = {(r.station_id, r.date): tuple(r)[2:]
+           for r in monitoring.reconcile_facts(stored, released, days).collect()}
+    assert got == {
+        (12, D(2025, 1, 1)): (1, 100, 1, 100, "match"),
+        (12, D(2025, 1, 2)): (2, 160, 1, 80, "count_differs"),
+        (12, D(2025, 1, 4)): (1, 70, 1, 75, "total_differs"),
+        (12, D(2025, 1, 5)): (None, None, 1, 10, "missing_in_store"),
+        (12, D(2025, 1, 8)): (1, 90, None, None, "missing_in_log"),
+        (7, D(2025, 1, 2)): (1, 5, None, None, "missing_in_log"),
+        (7, D(2025, 1, 4)): (1, None, 1, 11, "total_differs"),
+        (0, D(2025, 1, 1)): (2, 7, 2, 7, "match"),
+        (0, D(2025, 1, 8)): (1, 9, None, None, "missing_in_log"),
+        (None, D(2025, 1, 2)): (1, 2, None, None, "missing_in_log"),
+    }
