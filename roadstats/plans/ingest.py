@@ -195,7 +195,7 @@ def upsert_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
     """
     if path_exists(spark, path):
         days = [r["_day"] for r in docs.select("_day").distinct().collect()]
-        current = spark.read.parquet(path).where(F.col("_day").isin(days))
+        current = spark.read.schema(docs.schema).parquet(path).where(F.col("_day").isin(days))
         merged = current.join(docs.select("doc_id"), "doc_id", "left_anti").unionByName(docs)
         # The merge reads the days it replaces: cut the lineage in the shared
         # checkpoint folder before overwriting them.
@@ -215,7 +215,7 @@ def store_upsert_facts(spark: SparkSession, tables_dir: str, store_dir: str | No
     docs = fact_documents(_released_facts(spark, tables_dir))
     upsert_documents(spark, docs, path)
     upsert_documents(spark, docs, path)
-    return spark.read.parquet(path).drop("_day")
+    return spark.read.schema(docs.schema).parquet(path).drop("_day")
 
 
 __all__ = ["IngestState", "ingest_log", "daily_ingest", "resume_ingest", "daily_roundtrip",

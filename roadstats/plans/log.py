@@ -36,8 +36,9 @@ def payload_rejects(spark: SparkSession, tables_dir: str,
                     quarantine_path: str | None = None) -> DataFrame:
     """Malformed messages, written to a quarantine table and returned."""
     path = quarantine_path or fresh_location(spark, "payload_rejects")
-    messages.payload_rejects(decoded_log(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejects = messages.payload_rejects(decoded_log(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def readings_for_day(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -75,8 +76,9 @@ def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_readings(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Readings that came after their day closed, written to a report table."""
     path = report_path or fresh_location(spark, "late_readings")
-    gating.late_readings(classified_readings(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    late = gating.late_readings(classified_readings(spark, tables_dir))
+    late.write.mode("overwrite").parquet(path)
+    return spark.read.schema(late.schema).parquet(path)
 
 
 def marker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,9 +66,9 @@ def station_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station documents as JSON lines, written to a folder and returned."""
     path = out_dir or fresh_location(spark, "station_documents")
-    lookup.document_json(station_documents(spark, tables_dir)).write.mode("overwrite").parquet(
-        f"{path}/by_station")
-    docs = spark.read.parquet(f"{path}/by_station")
+    written = lookup.document_json(station_documents(spark, tables_dir))
+    written.write.mode("overwrite").parquet(f"{path}/by_station")
+    docs = spark.read.schema(written.schema).parquet(f"{path}/by_station")
     docs.select("json").write.mode("overwrite").text(f"{path}/json")
     return docs
 
@@ -90,7 +90,7 @@ def serve_station_documents(spark: SparkSession, tables_dir: str,
     served = lookup.requested_stations(resolved).join(docs, "station_id", "left").select(
         "station_id", "requests", "known", "transits", "stats")
     served.write.mode("overwrite").parquet(f"{out}/served")
-    result = spark.read.parquet(f"{out}/served")
+    result = spark.read.schema(served.schema).parquet(f"{out}/served")
     lookup.document_json(result).select("json").write.mode("overwrite").text(f"{out}/documents")
     lookup.rejected_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected_requests")
     return result
@@ -111,9 +111,10 @@ def weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_chart_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every station's series written as one long table partitioned by series."""
     path = out_dir or fresh_location(spark, "chart_series")
-    (series.chart_series(_facts(spark, tables_dir)).write.mode("overwrite")
-     .partitionBy("series").parquet(path))
-    return spark.read.parquet(path).select("station_id", "series", "position", "label", "value")
+    table = series.chart_series(_facts(spark, tables_dir))
+    table.write.mode("overwrite").partitionBy("series").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(
+        "station_id", "series", "position", "label", "value")
 
 
 

@@ -56,8 +56,9 @@ def export_rejects(spark: SparkSession, tables_dir: str,
                    quarantine_path: str | None = None) -> DataFrame:
     """Lines that cannot be typed, written to a quarantine folder and returned."""
     path = quarantine_path or fresh_location(spark, "export_rejects")
-    cleaning.export_rejects(_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejects = cleaning.export_rejects(_lines(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

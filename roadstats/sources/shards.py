@@ -39,8 +39,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def read_shard(spark: SparkSession, path: str, shard: int) -> DataFrame:
-    """Rows of one shard, with the declared schema (columns bound by position)."""
-    return spark.read.schema(schemas.SHARD_ROW).options(**CSV_OPTIONS).csv(f"{path}/shard={shard}")
+    """Rows of one shard, with the declared schema (columns bound by position).
+
+    The shard is picked by partition pruning, so a shard without rows (no
+    folder) reads as empty.
+    """
+    return read_shards(spark, path).where(F.col("shard") == F.lit(shard)).drop("shard")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
