@@ -83,6 +83,20 @@ def export_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
+def export_duplicates(lines: DataFrame) -> DataFrame:
+    """Data lines repeated verbatim within a file: the text, its copies and
+    the first and last line number holding it.
+
+    Copies are counted with a partial aggregate, so a line repeated very many
+    times costs no more than one repeated twice; no list of line numbers is
+    built.
+    """
+    return (data_lines(lines).groupBy("file_name", "line")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"),
+                 F.max("line_no").alias("last_line_no"))
+            .where(F.col("copies") > 1))
+
+
 def export_quality_report(lines: DataFrame) -> DataFrame:
     """Per export file: header lines, data lines, and data lines by outcome."""
     t = typed_lines(lines)

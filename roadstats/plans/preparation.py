@@ -48,6 +48,11 @@ def drop_zero_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.drop_zero_counts(_lines(spark, tables_dir))
 
 
+def export_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export data lines that appear more than once in the same file."""
+    return cleaning.export_duplicates(_lines(spark, tables_dir))
+
+
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.export_quality_report(_lines(spark, tables_dir))
 
@@ -153,3 +158,19 @@ def publish_readings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     sharded = shards.read_shards(spark, f"{out}/shards")
     path = _publish(spark, sharded, origin, partition, f"{out}/log")
     return _published(spark, path, 0)
+
+
+# Reference SQL (DuckDB, over the input tables registered as views under their
+# names) stating what the queries above return, in their plain formulation.
+
+EXPORT_DUPLICATES_SQL = """
+WITH files AS (
+  SELECT file_name, ltrim(line, chr(65279)) AS header FROM export_lines WHERE line_no = 1),
+data AS (
+  SELECT e.file_name, e.line_no, e.line FROM export_lines e
+  WHERE e.line_no <> 1
+    AND ltrim(e.line, chr(65279)) NOT IN (SELECT header FROM files WHERE header IS NOT NULL))
+SELECT file_name, line, count(*) AS copies, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no
+FROM data GROUP BY file_name, line HAVING count(*) > 1
+"""

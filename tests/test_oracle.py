@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadstats.plans import log as logjobs
-from roadstats.plans import lookup, monitoring, statistics
+from roadstats.plans import lookup, monitoring, preparation, statistics
 
 from .helpers import duck_connection, duck_rows, rows_of
 
@@ -34,6 +34,7 @@ CASES = [
     (logjobs.marker_summary, logjobs.MARKER_SUMMARY_SQL),
     (monitoring.station_gaps, monitoring.STATION_GAPS_SQL),
     (monitoring.network_daily_total, monitoring.NETWORK_DAILY_TOTAL_SQL),
+    (preparation.export_duplicates, preparation.EXPORT_DUPLICATES_SQL),
 ]
 
 
