@@ -9,6 +9,8 @@ aggregate over (station), (station, weekday) and (station, week) with
 map-side partial aggregation, then one group-by per station that folds the at
 most 8 weekday rows and one row per week into maps. No station's facts are
 ever collected into one list, so a hot station costs no more than any other.
+The grouping-sets rows are mergeable partials: a stream keeps them and adds
+each new day's partials instead of rereading the whole history.
 """
 
 from __future__ import annotations
@@ -69,22 +71,41 @@ def updated_to(facts: DataFrame) -> DataFrame:
 
 # grouping_id() of each grouping set over (station_id, day_of_week, week).
 _BY_STATION, _BY_WEEKDAY, _BY_WEEK = 3, 1, 2
+PARTIAL_KEYS = ["station_id", "day_of_week", "week", "_gid"]
 
 
-def station_stats(facts: DataFrame) -> DataFrame:
-    """One row per station: daily_avg, day_of_week_avg, weekly_total, updated_to."""
-    sets = (_with_station(facts)
+def stat_partials(facts: DataFrame) -> DataFrame:
+    """Mergeable partial aggregates of the statistics.
+
+    One row per station, per station and weekday, and per station and week
+    (``_gid`` tells which): sum and count of the counts and the latest date.
+    Sums, counts and maxima merge exactly, so partials of new facts can be
+    added to partials of older ones (:func:`merge_partials`).
+    """
+    return (_with_station(facts)
             .groupingSets([["station_id"], ["station_id", "day_of_week"], ["station_id", "week"]],
                           "station_id", "day_of_week", "week")
             .agg(F.sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"),
                  F.max("date").alias("_last"), F.grouping_id().alias("_gid")))
+
+
+def merge_partials(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Partials of the union of two fact sets, from the partials of each."""
+    return (older.select(*PARTIAL_KEYS, "_s", "_c", "_last")
+            .unionByName(newer.select(*PARTIAL_KEYS, "_s", "_c", "_last"))
+            .groupBy(*PARTIAL_KEYS)
+            .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.max("_last").alias("_last")))
+
+
+def fold_partials(partials: DataFrame) -> DataFrame:
+    """One statistics row per station from its partial aggregates."""
     gid = F.col("_gid")
     mean = truncated_mean("_s", "_c")
     weekday_entry = F.when((gid == _BY_WEEKDAY) & F.col("day_of_week").isNotNull(),
                            F.struct(F.col("day_of_week").cast("string"), mean))
     week_entry = F.when((gid == _BY_WEEK) & F.col("week").isNotNull(),
                         F.struct(F.col("week").cast("string"), F.col("_s")))
-    return sets.groupBy("station_id").agg(
+    return partials.groupBy("station_id").agg(
         F.max(F.when(gid == _BY_STATION, mean)).alias("daily_avg"),
         F.map_from_entries(F.collect_list(weekday_entry)).alias("day_of_week_avg"),
         F.map_from_entries(F.collect_list(week_entry)).alias("weekly_total"),
@@ -92,6 +113,11 @@ def station_stats(facts: DataFrame) -> DataFrame:
         .alias("updated_to"))
 
 
+def station_stats(facts: DataFrame) -> DataFrame:
+    """One row per station: daily_avg, day_of_week_avg, weekly_total, updated_to."""
+    return fold_partials(stat_partials(facts))
+
+
 def calendar_columns(facts: DataFrame, origin=DEFAULT_ORIGIN) -> DataFrame:
     """Noon timestamp, week index and ISO weekday of each fact's date."""
     week = week_index(F.col("date"), origin)

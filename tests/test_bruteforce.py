@@ -135,3 +135,21 @@ def test_fact_reconciliation_matches_plain_python(spark, tables):
                                     r.status)
            for r in monitoring.fact_reconciliation(spark, tables).collect()}
     assert got == want
+
+
+def test_merged_partials_equal_statistics_of_the_union(spark, tables):
+    """Statistics kept incrementally (partials of each part merged) equal the
+    statistics of all facts at once, whatever the split."""
+    from roadstats.operators import stats
+    from roadstats.plans import statistics
+
+    facts = statistics.facts(spark, tables)
+    parts = [facts.where(F.col("date") < F.lit("2025-02-01")),
+             facts.where(F.col("date") >= F.lit("2025-02-01")),
+             facts.where(F.col("date").isNull())]
+    merged = stats.stat_partials(parts[0])
+    for part in parts[1:]:
+        merged = stats.merge_partials(merged, stats.stat_partials(part))
+    want = {r.station_id: r for r in stats.station_stats(facts).collect()}
+    got = {r.station_id: r for r in stats.fold_partials(merged).collect()}
+    assert got == want
