@@ -57,3 +57,13 @@ def test_stored_fact_scans_read_only_used_columns(spark, sf0001):
 def test_network_totals_combine_map_side(spark, sf0001):
     plan = plan_of(monitoring.network_daily_total(spark, sf0001))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_no_python_evaluation_in_the_jobs(spark, sf0001):
+    jobs = [statistics.station_stats, statistics.calendar_columns, lookup.daily_series,
+            lookup.weekly_series, lookup.station_documents, lookup.resolve_station_requests,
+            logjobs.reading_status, logjobs.payload_rejects, preparation.clean_exports,
+            preparation.encode_readings, monitoring.station_gaps, monitoring.fact_reconciliation]
+    for job in jobs:
+        plan = plan_of(job(spark, sf0001))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
