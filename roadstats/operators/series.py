@@ -55,18 +55,52 @@ def weekly_series(facts: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFra
         week_range_label(F.col("week"), origin).alias("label"), "total")
 
 
+def unpack_map(stats_rows: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    """One row per entry of a statistics map: station_id, the key as an integer, the value.
+
+    The maps are keyed by the decimal text of an integer, so the cast back is
+    exact; a station whose map is empty gives no row.
+    """
+    return (stats_rows.select("station_id", F.explode(column).alias("_key", value))
+            .select("station_id", F.col("_key").cast("int").alias(key), value))
+
+
+def weekday_series_from_stats(stats_rows: DataFrame) -> DataFrame:
+    """The weekday series unpacked from the stations' weekday-average maps."""
+    by_station = Window.partitionBy("station_id").orderBy("day_of_week")
+    return unpack_map(stats_rows, "day_of_week_avg", "day_of_week", "avg").select(
+        "station_id", "day_of_week", F.row_number().over(by_station).cast("bigint").alias("position"),
+        weekday_label(F.col("day_of_week")).alias("label"), "avg")
+
+
+def weekly_series_from_stats(stats_rows: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
+    """The weekly series unpacked from the stations' weekly-total maps."""
+    by_station = Window.partitionBy("station_id").orderBy("week")
+    return unpack_map(stats_rows, "weekly_total", "week", "total").select(
+        "station_id", "week", F.row_number().over(by_station).cast("bigint").alias("position"),
+        week_range_label(F.col("week"), origin).alias("label"), "total")
+
+
 def chart_series(facts: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
-    """All series of all stations as (station_id, series, position, label, value)."""
+    """All series of all stations as (station_id, series, position, label, value).
+
+    The weekday and weekly series are unpacked from the statistics (one
+    grouping-sets scan of the facts, one row per station), so the facts are
+    scanned twice in all: once for the daily series, once for the statistics.
+    """
     both = F.array(F.struct(F.lit("daily").alias("series"), F.col("total_transits").alias("value")),
                    F.struct(F.lit("daily_avg").alias("series"), F.col("avg_line").alias("value")))
     daily = daily_series(facts).select("station_id", "position", "label",
                                        F.inline(both))
+    per_station = stats.station_stats(facts)
     parts = [
         daily.select("station_id", "series", "position", "label", "value"),
-        weekday_series(facts).select("station_id", F.lit("weekday").alias("series"), "position",
-                                     "label", F.col("avg").alias("value")),
-        weekly_series(facts, origin).select("station_id", F.lit("weekly").alias("series"),
-                                            "position", "label", F.col("total").alias("value")),
+        weekday_series_from_stats(per_station).select(
+            "station_id", F.lit("weekday").alias("series"), "position", "label",
+            F.col("avg").alias("value")),
+        weekly_series_from_stats(per_station, origin).select(
+            "station_id", F.lit("weekly").alias("series"), "position", "label",
+            F.col("total").alias("value")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -153,3 +153,17 @@ def test_merged_partials_equal_statistics_of_the_union(spark, tables):
     want = {r.station_id: r for r in stats.station_stats(facts).collect()}
     got = {r.station_id: r for r in stats.fold_partials(merged).collect()}
     assert got == want
+
+
+def test_series_unpacked_from_statistics_equal_series_from_facts(spark, tables):
+    from roadstats.operators import series, stats
+    from roadstats.plans import statistics
+
+    from .helpers import rows_of
+
+    facts = statistics.facts(spark, tables)
+    per_station = stats.station_stats(facts)
+    assert rows_of(series.weekday_series_from_stats(per_station)) == \
+        rows_of(series.weekday_series(facts))
+    assert rows_of(series.weekly_series_from_stats(per_station)) == \
+        rows_of(series.weekly_series(facts))

@@ -92,6 +92,16 @@ def test_chart_series_table(spark, sf0001, scratch):
     assert max(keys.values()) == 1
     n_daily = lookup.daily_series(spark, sf0001).count()
     assert table.where(F.col("series") == "daily").count() == n_daily
+    # The table is exactly the union of the individual series.
+    want = Counter()
+    for r in lookup.daily_series(spark, sf0001).collect():
+        want[(r.station_id, "daily", r.position, r.label, r.total_transits)] += 1
+        want[(r.station_id, "daily_avg", r.position, r.label, r.avg_line)] += 1
+    for r in lookup.weekday_series(spark, sf0001).collect():
+        want[(r.station_id, "weekday", r.position, r.label, r["avg"])] += 1
+    for r in lookup.weekly_series(spark, sf0001).collect():
+        want[(r.station_id, "weekly", r.position, r.label, r.total)] += 1
+    assert Counter(tuple(r) for r in table.collect()) == want
 
 
 def test_read_log_from_median(spark, sf0001):
