@@ -8,6 +8,8 @@ Parquet scan.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from roadstats.plans import log as logjobs
@@ -15,7 +17,11 @@ from roadstats.plans import lookup, monitoring, preparation, statistics
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``DataFrame.explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_station_stats_combines_map_side(spark, sf0001):
