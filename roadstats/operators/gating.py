@@ -138,6 +138,21 @@ def late_readings(classified: DataFrame) -> DataFrame:
                     (F.col("offset") - F.col("cutoff_offset")).alias("offsets_late")))
 
 
+def late_reading_summary(classified: DataFrame) -> DataFrame:
+    """Per log partition and day with late readings: how many, how many
+    stations, the cutoff and the greatest lateness in offsets.
+
+    A partial aggregate over the late readings only; one row per partition
+    and day.
+    """
+    late = late_readings(classified)
+    return late.groupBy("partition", "date").agg(
+        F.count(F.lit(1)).alias("late_readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.max("cutoff_offset").alias("cutoff_offset"),
+        F.max("offsets_late").alias("max_offsets_late"))
+
+
 def released_facts(classified: DataFrame, week_origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
     """Accepted readings as daily facts with their week index."""
     return (classified.where(F.col("status") == "accepted")

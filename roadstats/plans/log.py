@@ -81,6 +81,11 @@ def late_readings(spark: SparkSession, tables_dir: str, report_path: str | None
     return spark.read.schema(late.schema).parquet(path)
 
 
+def late_reading_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late readings counted per log partition and day, with their greatest lateness."""
+    return gating.late_reading_summary(classified_readings(spark, tables_dir))
+
+
 def marker_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gating.marker_summary(parse_markers(spark, tables_dir))
 

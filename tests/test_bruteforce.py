@@ -167,3 +167,16 @@ def test_series_unpacked_from_statistics_equal_series_from_facts(spark, tables):
         rows_of(series.weekday_series(facts))
     assert rows_of(series.weekly_series_from_stats(per_station)) == \
         rows_of(series.weekly_series(facts))
+
+
+def test_late_reading_summary_matches_plain_python(spark, tables):
+    want = {}
+    for (p, o), (d, sid, cut, status) in reading_statuses(tables).items():
+        if status == "late":
+            n, stations, c, most = want.get((p, d), (0, set(), cut, 0))
+            want[(p, d)] = (n + 1, stations | {sid}, cut, max(most, o - cut))
+    want = {k: (n, len(s), c, m) for k, (n, s, c, m) in want.items()}
+    got = {(r.partition, r.date): (r.late_readings, r.stations, r.cutoff_offset,
+                                   r.max_offsets_late)
+           for r in logjobs.late_reading_summary(spark, tables).collect()}
+    assert got == want
