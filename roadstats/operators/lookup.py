@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from .. import schemas
 from ..functions.parsing import parse_station_param
-from .common import checked_broadcast, global_position
+from .common import bounded_local, checked_broadcast, global_position
 
 FACT_FIELDS = [f.name for f in schemas.DAILY_FACT.fields]
 STATS_FIELDS = [f.name for f in schemas.STATION_STATS.fields]
@@ -79,9 +79,17 @@ def station_summary(facts: DataFrame) -> DataFrame:
             .withColumn("updated_label", F.date_format("last_date", "dd/MM/yy")))
 
 
-def _requested(resolved: DataFrame) -> DataFrame:
-    return checked_broadcast(
+def _requested_ids(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct requested station ids, evaluated once (a local relation within
+    the row bound, else a checkpointed table), and the same ids as the side a
+    semi-join should use: broadcast when the bound allows."""
+    ids, small = bounded_local(
         resolved.where(F.col("station_id").isNotNull()).select("station_id").distinct())
+    return ids, (F.broadcast(ids) if small else ids)
+
+
+def _requested(resolved: DataFrame) -> DataFrame:
+    return _requested_ids(resolved)[1]
 
 
 def station_transits(facts: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -100,8 +108,7 @@ def station_documents(facts: DataFrame, stats: DataFrame, resolved: DataFrame) -
     A document nests all of a station's facts by definition; the facts are
     filtered to requested stations before the one shuffle that builds them.
     """
-    requested = resolved.where(F.col("station_id").isNotNull()).select("station_id").distinct()
-    wanted = checked_broadcast(requested)
+    requested, wanted = _requested_ids(resolved)
     transits = (facts.join(wanted, "station_id", "left_semi")
                 .groupBy("station_id")
                 .agg(F.array_sort(F.collect_list(F.struct(
