@@ -15,8 +15,6 @@ any other.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +25,8 @@ BIN_BITS = 7
 BINS = 1 << BIN_BITS
 VALUE_BITS = 8
 CHANCE = 1 / (1 << VALUE_BITS)
-# Documents that are sorted together to find each one's successor.
-RUN_LENGTH = 2_000
+# Runs of documents that a shuffle partition gets when each one's successor is looked for.
+RUNS_PER_PARTITION = 4
 
 
 def _let(value: Column, body) -> Column:
@@ -87,17 +85,17 @@ def likeness(one: Column, other: Column) -> Column:
             .otherwise(F.greatest((equal / BINS - CHANCE) / (1 - CHANCE), F.lit(0.0))))
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], run_length: int = RUN_LENGTH) -> DataFrame:
+def with_next(rows: DataFrame, key: str, columns: list[str], runs: int | None = None) -> DataFrame:
     """Add ``next_<column>``: the values of the row with the next key; the first row follows the last.
 
-    Keys are cut into runs of about ``run_length`` rows at quantiles, which are
-    keys of the table themselves. The row at each cut is also sent to the run
-    before it, so every run is sorted on its own. The cuts, one number for each
-    run, are the only values that pass through the driver. A null key counts as
-    the smallest.
+    Keys are cut into ``runs`` of similar length (by default a few for each
+    shuffle partition) at quantiles, which are keys of the table themselves. The
+    row at each cut is also sent to the run before it, so every run is sorted on
+    its own. The cuts are the only values that pass through the driver. A null
+    key counts as the smallest.
     """
     size = rows.agg(F.count("*").alias("n"), F.min(key).alias("least"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
-    n_runs = math.ceil(size["n"] / run_length)
+    n_runs = min(size["n"], runs or RUNS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = []
     if n_runs > 1 and size["least"] is not None:
         shares = [k / n_runs for k in range(1, n_runs)]

@@ -35,10 +35,9 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     assert max(map(abs, errors)) < 0.25
 
 
-def test_edited_texts_follow_the_order_of_ids(spark, scratch, monkeypatch):
+def test_edited_texts_follow_the_order_of_ids(spark, scratch):
     rows = [(k * 13 - 40, ODD[k % len(ODD)]) for k in range(57)]
     spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{scratch}/documents.parquet")
-    monkeypatch.setattr(fp.with_next, "__defaults__", (4,))
     found = {r["doc_id"]: r for r in fp.document_fingerprints(spark, scratch).collect()}
     rows.sort()
     assert len(found) == len(rows)
@@ -58,5 +57,5 @@ def test_one_document_and_none(spark, scratch):
     assert fp.with_next(one, "doc_id", ["text"]).first()["next_text"] == "abc def"
     assert fp.with_next(one.limit(0), "doc_id", ["text"]).count() == 0
     keys = spark.createDataFrame([(None, "n"), (1, "a"), (1, "b"), (2, "c")], "doc_id long, text string")
-    assert {r["text"]: r["next_text"] for r in fp.with_next(keys, "doc_id", ["text"], 1).collect()} == {
+    assert {r["text"]: r["next_text"] for r in fp.with_next(keys, "doc_id", ["text"], 4).collect()} == {
         "n": "a", "a": "b", "b": "c", "c": "n"}
