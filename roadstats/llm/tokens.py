@@ -50,11 +50,10 @@ class WordEncoder:
         if text.isascii():
             text = text.lower()  # as the tokenizer does
         words = text.replace("\n", " ").split(" ")
-        new = set(words) - self.known.keys()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        new = {w for w in words if w not in self.known}
         if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-                new = set(words) - self.known.keys()
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
