@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^-?[0-9]+$"
-OPTIONALLY_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# "\z" is the very end of the text; "$" would also match before a final line end.
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+OPTIONALLY_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # A decimal number whose fraction, if any, is all zeros: '12', '12.0', '-3.00'.
-WHOLE_DECIMAL = r"^([+-]?[0-9]+)(?:\.0*)?$"
-DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DAY_FIRST_PADDED = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+WHOLE_DECIMAL = r"^([+-]?[0-9]+)(?:\.0*)?\z"
+DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+DAY_FIRST_PADDED = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def parse_count(raw: Column) -> Column:

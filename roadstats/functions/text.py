@@ -17,7 +17,7 @@ def _field_pattern(sep: str) -> str:
     keep the JVM regex engine linear on long fields.
     """
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    return f'{s}((?:"(?:[^"]|"")*+(?:"|$)[^{s}]*+)|[^{s}]*+)'
+    return f'{s}((?:"(?:[^"]|"")*+(?:"|\\z)[^{s}]*+)|[^{s}]*+)'
 
 
 def raw_fields(line: Column, sep: str) -> Column:
@@ -25,7 +25,7 @@ def raw_fields(line: Column, sep: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep)), 1)
 
 
-_QUOTED = r'^"((?:[^"]|"")*+)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
 
 def unquote(field: Column) -> Column:

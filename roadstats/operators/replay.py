@@ -26,9 +26,13 @@ PRODUCER_PREFIX = "Sensor"
 
 def reading_value(date: Column, day_of_week: Column, station_id: Column, name: Column,
                   total: Column) -> Column:
-    """``dd/MM/yyyy,weekday,station,name,count`` with the name quoted when needed."""
-    return F.concat_ws(",", F.date_format(date, "dd/MM/yyyy"), day_of_week.cast("string"),
-                       station_id.cast("string"), csv_quote(name), total.cast("string"))
+    """``dd/MM/yyyy,weekday,station,name,count`` with the name quoted when needed.
+
+    A missing value is an empty field, so there are always five.
+    """
+    fields = [F.date_format(date, "dd/MM/yyyy"), day_of_week.cast("string"),
+              station_id.cast("string"), csv_quote(name), total.cast("string")]
+    return F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
 
 
 def marker_value(date: Column, shard: Column) -> Column:

@@ -25,7 +25,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "lineSep": "\n",
 }
+# An empty name is written as two quotes, so that it differs from a missing one.
+# Only an unquoted empty field is missing; the mark for it cannot occur in a name.
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\0"}
 
 _ROW_COLUMNS = [f.name for f in schemas.SHARD_ROW.fields]
 
@@ -50,4 +54,4 @@ def read_shard(spark: SparkSession, path: str, shard: int) -> DataFrame:
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every shard, with the shard number from the folder name."""
     schema = StructType([*schemas.SHARD_ROW.fields, StructField("shard", IntegerType())])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

@@ -37,11 +37,13 @@ def write_daily(facts: DataFrame, path: str, fmt: str = "parquet",
                 extra_columns: tuple[str, ...] = ()) -> None:
     """Write facts partitioned by date, replacing only the days present.
 
-    Rows are range-partitioned on (date, station), so each task writes few
-    days and a day with very many facts is spread over several tasks.
+    Rows are range-partitioned on (date, station) and, where they have one,
+    their log position, so each task writes few days and a day or a station
+    with very many facts is spread over several tasks.
     """
-    (facts.select(*FACT_COLUMNS, *extra_columns)
-     .repartitionByRange("date", "station_id")
+    position = [c for c in ("partition", "offset") if c in facts.columns]
+    (facts.repartitionByRange("date", "station_id", *position)
+     .select(*FACT_COLUMNS, *extra_columns)
      .write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").save(path))
