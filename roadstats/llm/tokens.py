@@ -23,7 +23,7 @@ from .common import documents, empty_if_null
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # Words a worker remembers; when there are more it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordEncoder:
