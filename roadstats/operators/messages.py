@@ -31,30 +31,29 @@ def decode_envelope(log: DataFrame) -> DataFrame:
     return decoded.withColumn("kind", kind)
 
 
-def _markers(decoded: DataFrame) -> DataFrame:
-    rest = F.substring(F.col("value_text"), len(MARKER_PREFIX) + 1, 1 << 30)
-    at = F.locate(PRODUCER_SEPARATOR, rest)
-    marker_text = F.when(at > 0, F.substring(rest, F.lit(1), at - 1)).otherwise(rest)
-    producer = F.when(at > 0, F.substring(rest, at + len(PRODUCER_SEPARATOR), F.lit(1 << 30)))
-    return (decoded.where(F.col("kind") == "marker")
-            .withColumn("marker_text", marker_text).withColumn("producer", producer)
-            .withColumn("date", parse_day_first(F.col("marker_text"), padded=True)))
-
-
-def parse_markers(decoded: DataFrame) -> DataFrame:
-    """End-of-day markers with the marked text, producer and date."""
-    return _markers(decoded).select("partition", "offset", "marker_text", "producer", "date")
-
-
 READING_COLUMNS = ["date", "day_of_week", "station_id", "station_name", "total_transits"]
+REJECT_COLUMNS = ["partition", "offset", "key_text", "value_text", "reason"]
 
 
-def _readings(decoded: DataFrame) -> DataFrame:
-    fields = decoded.where(F.col("kind") == "reading").withColumn(
-        "_f", split_fields(F.col("value_text"), ","))
+def parse_log(decoded: DataFrame) -> DataFrame:
+    """Every message with its reading fields, marker fields and reject reason.
+
+    One projection parses the whole log in one scan. Fields of the other kind
+    are null, and so are the fields of a malformed reading (``ok`` is false).
+    """
+    is_reading, is_marker = F.col("kind") == "reading", F.col("kind") == "marker"
+    rest = F.substring(F.col("value_text"), len(MARKER_PREFIX) + 1, 1 << 30)
+    at = F.locate(PRODUCER_SEPARATOR, rest)
+    split = decoded.select(
+        *decoded.columns,
+        F.when(is_reading, split_fields(F.col("value_text"), ",")).alias("_f"),
+        F.when(is_marker, F.when(at > 0, F.substring(rest, F.lit(1), at - 1)).otherwise(rest)).alias("marker_text"),
+        F.when(is_marker & (at > 0), F.substring(rest, at + len(PRODUCER_SEPARATOR), F.lit(1 << 30))).alias("producer"))
     f = [F.get(F.col("_f"), i) for i in range(READING_FIELDS)]
-    typed = fields.select(
-        *decoded.columns, (F.size("_f") == READING_FIELDS).alias("_five"),
+    typed = split.select(
+        *decoded.columns, "marker_text", "producer",
+        parse_day_first(F.col("marker_text"), padded=True).alias("marker_date"),
+        (F.size("_f") == READING_FIELDS).alias("_five"),
         parse_day_first(f[0], padded=True).alias("date"),
         parse_signed_int(f[1], "int").alias("day_of_week"),
         parse_signed_int(f[2], "bigint").alias("station_id"),
@@ -62,35 +61,33 @@ def _readings(decoded: DataFrame) -> DataFrame:
         parse_signed_int(f[4], "bigint").alias("total_transits"))
     ok = (F.col("_five") & F.col("date").isNotNull() & F.col("day_of_week").isNotNull()
           & F.col("station_id").isNotNull() & F.col("total_transits").isNotNull())
-    typed = typed.withColumn("ok", ok)
+    typed = typed.withColumn("ok", F.when(is_reading, ok))
+    reason = (F.when(F.col("kind") == "empty", F.lit("empty"))
+              .when(is_reading & ~F.col("ok"), F.lit("bad_reading"))
+              .when(is_marker & F.col("marker_date").isNull(), F.lit("bad_marker")))
     return typed.select(*decoded.columns,
-                        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in READING_COLUMNS], "ok")
+                        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in READING_COLUMNS],
+                        "ok", "marker_text", "producer", "marker_date", reason.alias("reason"))
+
+
+def parse_markers(decoded: DataFrame) -> DataFrame:
+    """End-of-day markers with the marked text, producer and date."""
+    return markers_of(parse_log(decoded))
 
 
 def parse_readings(decoded: DataFrame) -> DataFrame:
     """Typed readings from non-marker messages; ``ok`` false when malformed."""
-    return _readings(decoded).select("partition", "offset", *READING_COLUMNS, "ok")
+    return (parse_log(decoded).where(F.col("kind") == "reading")
+            .select("partition", "offset", *READING_COLUMNS, "ok"))
 
 
 def good_readings(decoded: DataFrame) -> DataFrame:
-    return parse_readings(decoded).where(F.col("ok")).drop("ok")
-
-
-REJECT_COLUMNS = ["partition", "offset", "key_text", "value_text", "reason"]
+    return readings_of(parse_log(decoded))
 
 
 def payload_rejects(decoded: DataFrame) -> DataFrame:
-    """Messages that are neither well-formed readings nor dated markers.
-
-    Three filtered projections of the same scan, concatenated: no shuffle.
-    """
-    bad_readings = _readings(decoded).where(~F.col("ok")).withColumn(
-        "reason", F.lit("bad_reading"))
-    bad_markers = _markers(decoded).where(F.col("date").isNull()).withColumn(
-        "reason", F.lit("bad_marker"))
-    empty = decoded.where(F.col("kind") == "empty").withColumn("reason", F.lit("empty"))
-    return (bad_readings.select(*REJECT_COLUMNS).unionByName(bad_markers.select(*REJECT_COLUMNS))
-            .unionByName(empty.select(*REJECT_COLUMNS)))
+    """Messages that are neither well-formed readings nor dated markers."""
+    return rejects_of(parse_log(decoded))
 
 
 def readings_for_day(decoded: DataFrame, day) -> DataFrame:
@@ -98,32 +95,6 @@ def readings_for_day(decoded: DataFrame, day) -> DataFrame:
     return good_readings(decoded).where(F.col("date") == F.lit(day))
 
 
-def parse_log(decoded: DataFrame) -> DataFrame:
-    """Every message with its reading fields, marker fields and reject reason.
-
-    One projection parses the whole log, so a job that needs readings,
-    markers and rejects can evaluate (and checkpoint) it once.
-    """
-    readings = _readings(decoded.where(F.col("kind") == "reading"))
-    markers = _markers(decoded).withColumnRenamed("date", "marker_date")
-    others = decoded.where(F.col("kind") == "empty")
-    cols = [*decoded.columns, *READING_COLUMNS, "ok", "marker_text", "producer", "marker_date"]
-
-    types = {"date": "date", "day_of_week": "int", "station_id": "bigint",
-             "station_name": "string", "total_transits": "bigint", "ok": "boolean",
-             "marker_text": "string", "producer": "string", "marker_date": "date"}
-
-    def fill(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c)
-                           for c in cols])
-
-    typed = fill(readings).unionByName(fill(markers)).unionByName(fill(others))
-    reason = (F.when(F.col("kind") == "empty", F.lit("empty"))
-              .when((F.col("kind") == "reading") & ~F.col("ok"), F.lit("bad_reading"))
-              .when((F.col("kind") == "marker") & F.col("marker_date").isNull(), F.lit("bad_marker")))
-    return typed.withColumn("reason", reason)
-
-
 def readings_of(parsed: DataFrame) -> DataFrame:
     """Well-formed readings of a parsed log."""
     return (parsed.where((F.col("kind") == "reading") & F.col("ok"))

@@ -32,21 +32,21 @@ def _with_station(facts: DataFrame) -> DataFrame:
 
 def daily_average(facts: DataFrame) -> DataFrame:
     return (_with_station(facts).groupBy("station_id")
-            .agg(F.sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"))
+            .agg(F.try_sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"))
             .select("station_id", truncated_mean("_s", "_c").alias("daily_avg")))
 
 
 def weekday_average(facts: DataFrame) -> DataFrame:
     return (_with_station(facts).where(F.col("day_of_week").isNotNull())
             .groupBy("station_id", "day_of_week")
-            .agg(F.sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"))
+            .agg(F.try_sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"))
             .select("station_id", "day_of_week", truncated_mean("_s", "_c").alias("avg")))
 
 
 def weekly_total(facts: DataFrame) -> DataFrame:
     return (_with_station(facts).where(F.col("week").isNotNull())
             .groupBy("station_id", "week")
-            .agg(F.sum("total_transits").alias("total")))
+            .agg(F.try_sum("total_transits").alias("total")))
 
 
 def _as_map(key: Column, value: Column) -> Column:
@@ -85,16 +85,20 @@ def stat_partials(facts: DataFrame) -> DataFrame:
     return (_with_station(facts)
             .groupingSets([["station_id"], ["station_id", "day_of_week"], ["station_id", "week"]],
                           "station_id", "day_of_week", "week")
-            .agg(F.sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"),
+            .agg(F.try_sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"),
                  F.max("date").alias("_last"), F.grouping_id().alias("_gid")))
 
 
 def merge_partials(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Partials of the union of two fact sets, from the partials of each."""
+    """Partials of the union of two fact sets, from the partials of each.
+
+    A sum that left the 64-bit range stays null.
+    """
+    out_of_range = F.bool_or(F.col("_s").isNull() & (F.col("_c") > 0))
     return (older.select(*PARTIAL_KEYS, "_s", "_c", "_last")
             .unionByName(newer.select(*PARTIAL_KEYS, "_s", "_c", "_last"))
             .groupBy(*PARTIAL_KEYS)
-            .agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.max("_last").alias("_last")))
+            .agg(F.when(~out_of_range, F.try_sum("_s")).alias("_s"), F.sum("_c").alias("_c"), F.max("_last").alias("_last")))
 
 
 def fold_partials(partials: DataFrame) -> DataFrame:

@@ -70,7 +70,17 @@ def published_days(spark: SparkSession, state: IngestState) -> set[dt.date]:
     return {r["date"] for r in spark.read.schema(PUBLISHED).parquet(state.published).collect()}
 
 
-def read_facts(spark: SparkSession, state: IngestState, with_source: bool = False) -> DataFrame:
+def read_facts(spark: SparkSession, state: IngestState, with_source: bool = False,
+               replaced: list[dt.date] | None = None) -> DataFrame:
+    """The fact table; of the days in ``replaced`` only the facts that came from the log.
+
+    Writing a day replaces its partition, but a replaced day without any
+    accepted reading writes nothing, so older stored facts are left out here.
+    """
+    if replaced:
+        stale = (F.col("source") == "store") & F.col("date").isin(replaced)
+        facts = read_facts(spark, state, with_source=True).where(~F.coalesce(stale, F.lit(False)))
+        return facts if with_source else facts.drop("source")
     extra = (SOURCE,) if with_source else ()
     if not path_exists(spark, state.daily):
         schema = StructType([*schemas.DAILY_FACT.fields, *extra])
@@ -78,8 +88,8 @@ def read_facts(spark: SparkSession, state: IngestState, with_source: bool = Fals
     return store.read_daily(spark, state.daily, extra_columns=extra)
 
 
-def refresh_stats(spark: SparkSession, state: IngestState) -> None:
-    store.write_stats(stats.station_stats(read_facts(spark, state)), state.stats)
+def refresh_stats(spark: SparkSession, state: IngestState, replaced: list[dt.date] | None = None) -> None:
+    store.write_stats(stats.station_stats(read_facts(spark, state, replaced=replaced)), state.stats)
 
 
 def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
@@ -110,7 +120,7 @@ def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
             facts = facts.withColumn("source", F.lit(source))
             extra = ("source",)
         store.write_daily(facts, state.daily, extra_columns=extra)
-    refresh_stats(spark, state)
+    refresh_stats(spark, state, released_list if republish else None)
     gating.late_readings(classified).write.mode("overwrite").parquet(state.late)
     messages.rejects_of(parsed).write.mode("overwrite").parquet(state.rejects)
     if new_days:
@@ -147,7 +157,7 @@ def resume_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None =
               .withColumn("source", F.lit("store")))
     store.write_daily(stored, state.daily, extra_columns=("source",))
     ingest_log(spark, log, state, source="log", republish=True)
-    return read_facts(spark, state, with_source=True)
+    return read_facts(spark, state, with_source=True, replaced=released_list)
 
 
 def _released_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

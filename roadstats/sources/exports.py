@@ -10,7 +10,7 @@ after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip_bom
@@ -29,6 +29,20 @@ USED_FIELDS = [c for _, c in EXPORT_FIELDS if c != "note"]
 SEPARATOR = ";"
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all ``*.csv`` files of a folder, as (file_name, line_no, line).
+
+    A file is read as one row to number its lines, so it must stay below
+    Spark's limit of 2 GB for a value. Lines end with a line feed, with or
+    without a carriage return before it.
+    """
+    files = (spark.read.text(f"{folder.rstrip('/')}/*.csv", wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.regexp_replace("value", r"\r?\n\z", "").alias("text")))
+    numbered = files.select("file_name", F.posexplode(F.split("text", r"\r?\n")).alias("_at", "line"))
+    return numbered.select("file_name", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+
+
 def _file_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per file: the header text and the position of each named column."""
     headers = lines.where(F.col("line_no") == 1).select(

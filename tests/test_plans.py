@@ -12,6 +12,7 @@ import contextlib
 import io
 import re
 
+from roadstats.operators import messages
 from roadstats.plans import log as logjobs
 from roadstats.plans import lookup, monitoring, preparation, statistics
 
@@ -26,7 +27,7 @@ def plan_of(df) -> str:
 
 def test_station_stats_combines_map_side(spark, sf0001):
     plan = plan_of(statistics.station_stats(spark, sf0001))
-    assert "partial_sum" in plan and "partial_count" in plan
+    assert "partial_try_sum" in plan and "partial_count" in plan
     assert "SortMergeJoin" not in plan
 
 
@@ -73,3 +74,9 @@ def test_no_python_evaluation_in_the_jobs(spark, sf0001):
     for job in jobs:
         plan = plan_of(job(spark, sf0001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_the_log_is_parsed_in_one_scan(spark, sf0001):
+    decoded = logjobs.decoded_log(spark, sf0001)
+    for parse in (messages.parse_log, messages.payload_rejects):
+        assert plan_of(parse(decoded)).count("FileScan parquet") == 1
