@@ -24,6 +24,15 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # Words a worker remembers; when there are more it starts anew.
 REMEMBERED_WORDS = 1_000_000
+# New words that the library sees at once, and the mark between them.
+WORDS_A_TEXT = 256
+BETWEEN = "~"
+END_MARKS = ".,;:!?*&$"
+
+
+def lower(text: str) -> str:
+    """Lower-case ASCII as the tokenizer does; it looks for its special tokens, such as <|endoftext|>, before that."""
+    return text.lower() if text.isascii() and "<|" not in text else text
 
 
 class WordEncoder:
@@ -36,26 +45,44 @@ class WordEncoder:
         self.library = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = {"": b""}
+        (self.between,) = self._ids(BETWEEN)
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words. A full stop or comma after a letter is a token of its own."""
-        marked = {w for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isascii() and w[-2].isalpha()}
-        plain = [w for w in (words - marked) | {w[:-1] for w in marked} | {".", ","} if w not in self.known]
-        for word, found in zip(plain, self.library.encode_batch(plain, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        """Encode new words. Marks that end a word after a letter are tokens of their own, and case does not matter."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(END_MARKS)
+            if not (stem[-1:].isascii() and stem[-1:].isalpha()):
+                stem = word
+            parts[word] = lower(stem), word[len(stem):]
+        new = set().union(*parts.values()).difference(self.known)
+        # Many words make one text for the library, with a token between them that they do not hold.
+        plain = [w for w in new if BETWEEN not in w]
+        for start in range(0, len(plain), WORDS_A_TEXT):
+            part = plain[start:start + WORDS_A_TEXT]
+            ids = self._ids(f" {BETWEEN} ".join(part))
+            ends = [*(np.flatnonzero(ids == self.between) * ids.itemsize).tolist(), ids.nbytes]
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = data[begin:end]
+                begin = end + ids.itemsize
+        for word in new.difference(plain):
+            self.known[word] = self._ids(word).tobytes()
+        for word, (stem, marks) in parts.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def encode(self, text: str) -> bytes:
-        if text.isascii():
-            text = text.lower()  # as the tokenizer does
-        words = text.replace("\n", " ").split(" ")
+        words = lower(text).replace("\n", " ").split(" ")
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = {w for w in words if w not in self.known}
-        if new:
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            self.learn({w for w, ids in zip(words, found, strict=True) if ids is None})
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        return b"".join(found)
 
 
 @cache

@@ -10,7 +10,8 @@ import pytest
 from roadstats.llm import records, tokens
 
 ODD = [None, "", " ", "it's 12,5 don't. 'S a,b .. x., é. É, ǅ, ΑΣ. ΑΣ", "<|endoftext|> a<|startoftext|>b", "tab\tand\x1cfile line end.",
-       "é ́x ﬁ 漢字, 漢.", "A" * 5000 + "," + " b" * 40_000, "x. y, Z. !!, a.b. 5. '., ''s."]
+       "é ́x ﬁ 漢字, 漢.", "A" * 5000 + "," + " b" * 40_000, "x. y, Z. !!, a.b. 5. '., ''s.",
+       "a~b ~ x~. ~~ y", "end.*** é.*** <|endoftext|>. a<|endoftext|>!? b$$$ $$$ 's!! c'!!", "A<|ENDOFTEXT|>B", "É A<|EndOfText|>B. C'S H\u0331 H."]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def whole(path, text):
 
 def test_words_in_turn_give_the_ids_of_the_whole_text(path):
     draw = random.Random(1)
-    texts = [x or "" for x in ODD] + ["".join(draw.choice("abT'sé,. \n\t!1ß漢") for _ in range(60)) for _ in range(3000)]
+    texts = [x or "" for x in ODD] + ["".join(draw.choice("abT'sé,. \n\t!1ß漢~*$") for _ in range(60)) for _ in range(3000)]
     words = tokens.encoder(path)
     for text in texts:
         assert np.frombuffer(words.encode(text), words.kind).tolist() == whole(path, text)[:-1], repr(text)
