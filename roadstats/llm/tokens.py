@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # Words a worker remembers; when there are more it starts anew.
 REMEMBERED_WORDS = 1_000_000
-# New words that the library sees at once, and the mark between them.
+# New words that make one text for the library.
 WORDS_A_TEXT = 256
-BETWEEN = "~"
 END_MARKS = ".,;:!?*&$"
 
 
@@ -41,11 +41,17 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.library = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = {"": b""}
-        (self.between,) = self._ids(BETWEEN)
+        # Lower-case letters are never changed or split, so many such words can make one text without those steps.
+        self.of_letters = Tokenizer.from_file(path)
+        self.of_letters.normalizer = None
+        self.of_letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        size = self.library.get_vocab_size()
+        self.ends_word = np.array([self.library.id_to_token(k).endswith(self.library.model.end_of_word_suffix) for k in range(size)])
 
     def learn(self, words: set[str]) -> None:
         """Encode new words. Marks that end a word after a letter are tokens of their own, and case does not matter."""
@@ -56,24 +62,19 @@ class WordEncoder:
                 stem = word
             parts[word] = lower(stem), word[len(stem):]
         new = set().union(*parts.values()).difference(self.known)
-        # Many words make one text for the library, with a token between them that they do not hold.
-        plain = [w for w in new if BETWEEN not in w]
-        for start in range(0, len(plain), WORDS_A_TEXT):
-            part = plain[start:start + WORDS_A_TEXT]
-            ids = self._ids(f" {BETWEEN} ".join(part))
-            ends = [*(np.flatnonzero(ids == self.between) * ids.itemsize).tolist(), ids.nbytes]
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self.known[word] = data[begin:end]
-                begin = end + ids.itemsize
-        for word in new.difference(plain):
-            self.known[word] = self._ids(word).tobytes()
+        letters = [w for w in new if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
+        for start in range(0, len(letters), WORDS_A_TEXT):
+            part = letters[start:start + WORDS_A_TEXT]
+            (found,) = self.of_letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)
+            ids = np.array(found.ids, self.kind)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+            self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        others = list(new.difference(letters))
+        for word, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
         for word, (stem, marks) in parts.items():
             self.known[word] = self.known[stem] + self.known[marks]
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
-
     def encode(self, text: str) -> bytes:
         words = lower(text).replace("\n", " ").split(" ")
         if len(self.known) > REMEMBERED_WORDS:
