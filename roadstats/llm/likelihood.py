@@ -4,9 +4,12 @@ Every word is hidden in turn and predicted from the two words on either side.
 The sum of the log-probabilities of all words, each given its neighbours, is the
 pseudo-log-likelihood of a text; odd or garbled text scores low for its length.
 
-The vocabulary is counted over all documents. The most frequent words have
-entries of their own and all others share some by hash. The output is a softmax
-in two steps, first the shelf of 64 words and then the word on it, so a word
+Words are counted over all documents. The most frequent ones have entries of
+their own and all others share some by hash. A word of a shared entry gets its
+own part of the entry's probability, by its count; a reserve is kept for words
+that were never seen, so garbled words are unlikely. The list of counted words
+grows with the input up to a bound; what is rarer than all listed words shares
+the reserve. The output of the network is a softmax in two steps, first the shelf of 64 words and then the word on it, so a word
 costs two short softmaxes whatever the size of the vocabulary.
 
 Training starts on a bounded sample on the driver. Every task then trains a
@@ -20,13 +23,14 @@ without words have no words and a log-likelihood of 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, mix, text_slices, unit_hash
+from .common import documents, keep, mix, text_slices, unit_hash
 from .shingles import word_hashes
 
 SHELF = 64
@@ -41,12 +45,49 @@ BATCH = 4_096
 WARM_UP_TEXTS = 2_000
 # The share of each document's words that its task trains on.
 TRAIN_SHARE = 0.1
+# Words whose counts every task holds, and what each leaves of its count to unseen words.
+COUNTED_WORDS = 2_000_000
+RESERVE = 0.25
+
+
+@dataclass
+class WordShares:
+    """The log-probability of each word outside the vocabulary among the words of its shared entry."""
+
+    words: np.ndarray     # sorted hashes
+    log_share: np.ndarray
+    log_unseen: np.ndarray  # for each shared entry
+
+    @classmethod
+    def from_counts(cls, words: np.ndarray, n: np.ndarray, rare_words: int = 0, rare_total: int = 0) -> WordShares:
+        """From listed words and their counts, and how many rarer words there are and how often they occur.
+
+        As many words are taken to be unseen as were seen. They and the rarer
+        words share the reserve evenly.
+        """
+        order = np.argsort(words)
+        words, weight = words[order], n[order] - RESERVE
+        reserve = RESERVE * len(words) + rare_total
+        unseen = reserve / (len(words) + 2 * rare_words) if reserve else 1.0
+        entry = (words % np.uint64(SHARED)).astype(np.int64)
+        # Hashes spread the reserve evenly; an entry has room for one unseen word at least.
+        total = np.bincount(entry, weight, SHARED) + max(reserve / SHARED, unseen)
+        return cls(words, np.log(weight / total[entry]).astype(np.float32), np.log(unseen / total).astype(np.float32))
+
+    def log_p(self, hashes: np.ndarray) -> np.ndarray:
+        out = self.log_unseen[(hashes % np.uint64(SHARED)).astype(np.int64)]
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            known = self.words[at] == hashes
+            out[known] = self.log_share[at[known]]
+        return out
 
 
 class WindowNetwork:
     """Predicts a word's entry from the entries around it. ``weights`` is one flat array."""
 
-    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray | None = None) -> None:
+    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray | None = None, shares: WordShares | None = None) -> None:
+        self.shares = shares
         # A word's entry follows from its place in ``vocabulary``, the most frequent first.
         order = np.argsort(vocabulary)
         self.vocabulary, self.entry = vocabulary[order], SHARED + order
@@ -62,7 +103,9 @@ class WindowNetwork:
 
     def entries(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Entries of all words of a slice, their neighbours, and the offsets of the texts."""
-        hashes, ends = word_hashes(data, offsets)
+        return self.entries_of(*word_hashes(data, offsets))
+
+    def entries_of(self, hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own = (hashes % np.uint64(SHARED)).astype(np.int64)
         if len(self.vocabulary):
             at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -81,8 +124,17 @@ class WindowNetwork:
         hidden = np.tanh(context @ self.inner + self.inner_bias)
         return context, hidden, _log_softmax(hidden @ self.shelf + self.shelf_bias)
 
+    def word_log_p(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probability of each word of a slice given its neighbours, and the offsets of the texts."""
+        hashes, ends = word_hashes(data, offsets)
+        own, around, _ = self.entries_of(hashes, ends)
+        out = self.log_p(own, around)
+        shared = np.flatnonzero(own < SHARED)
+        out[shared] += self.shares.log_p(hashes[shared])
+        return out, ends
+
     def log_p(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
-        """The log-probability of each word given its neighbours."""
+        """The log-probability of each entry given its neighbours."""
         out = np.empty(len(own), np.float32)
         order = np.argsort(own // SHELF, kind="stable")
         for start in range(0, len(own), 1 << 15):
@@ -128,24 +180,32 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     yield from zip(values[bounds[:-1]].tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
 
 
-def frequent_words(texts: DataFrame, size: int = PAD - SHARED) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, counted with Spark."""
+def count_words(texts: DataFrame, size: int = PAD - SHARED, listed: int = COUNTED_WORDS) -> tuple[np.ndarray, WordShares]:
+    """Hashes of the ``size`` most frequent words of all texts, and the shares of all others, counted with Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [word_hashes(data, offsets)[0] for _, data, offsets in text_slices(batch.column(0))]
             words, n = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    top = (texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size).toPandas())
-    return top["word"].to_numpy(np.int64).view(np.uint64)
+    counts = keep(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # How many words occur how often tells from which count on words can be listed.
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    often, words = (by_count.column(k).to_numpy() for k in range(2))
+    kept = int(np.searchsorted(np.cumsum(words), listed, "right"))
+    table = counts.where(F.col("n") > (int(often[kept]) if kept < len(often) else 0)).toArrow()
+    word, n = table.column("word").to_numpy(), table.column("n").to_numpy()
+    order = np.lexsort((word, -n))
+    word, n = word[order].view(np.uint64), n[order]
+    return word[:size], WordShares.from_counts(word[size:], n[size:], int(words[kept:].sum()), int((words[kept:] * often[kept:]).sum()))
 
 
 def fit(docs: DataFrame, text: str = "text") -> WindowNetwork:
     """Train on ``docs``: a warm-up on the driver, then all documents on the executors."""
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
     n = max(texts.count(), 1)
-    network = WindowNetwork(frequent_words(texts))
+    vocabulary, shares = count_words(texts)
+    network = WindowNetwork(vocabulary, shares=shares)
     sample = texts.where((unit_hash("text", F.lit("warm-up")) < WARM_UP_TEXTS / n) & (F.length("text") < 20_000)).limit(2 * WARM_UP_TEXTS)
     for _, data, offsets in text_slices(pa.array(sample.toPandas()["text"], pa.string())):
         own, around, _ = network.entries(data, offsets)
@@ -172,21 +232,21 @@ def fit(docs: DataFrame, text: str = "text") -> WindowNetwork:
     if len(average):
         weights = np.empty(len(average))
         weights[average["place"]] = average["weight"]
-        network = WindowNetwork(shared.value[0], weights)
+        network = WindowNetwork(vocabulary, weights, shares)
     return network
 
 
 def score(docs: DataFrame, network: WindowNetwork, text: str = "text") -> DataFrame:
     """Add the struct column ``likelihood``: n_words, log_likelihood and its mean per word (null without words)."""
-    shared = docs.sparkSession.sparkContext.broadcast((network.vocabulary[np.argsort(network.entry)], network.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((network.vocabulary[np.argsort(network.entry)], network.weights, network.shares))
 
     @F.arrow_udf("struct<n_words:bigint,log_likelihood:double,per_word:double>")
     def judge(texts: pa.Array) -> pa.Array:
         model = WindowNetwork(*shared.value)
         n_words, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for first, data, offsets in text_slices(texts):
-            own, around, ends = model.entries(data, offsets)
-            sums = np.concatenate(([0.0], np.cumsum(model.log_p(own, around), dtype=np.float64)))
+            log_p, ends = model.word_log_p(data, offsets)
+            sums = np.concatenate(([0.0], np.cumsum(log_p, dtype=np.float64)))
             n_words[first:first + len(ends) - 1] = np.diff(ends)
             total[first:first + len(ends) - 1] = sums[ends[1:]] - sums[ends[:-1]]
         mean = pa.array(total / np.maximum(n_words, 1), mask=n_words == 0)

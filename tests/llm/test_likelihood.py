@@ -51,3 +51,29 @@ def test_neighbours_stay_within_a_text():
     own, around, _ = network.entries(data, offsets)
     pad = likelihood.PAD
     assert around.tolist() == [[pad, pad, own[1], pad], [pad, own[0], pad, pad], [pad] * 4]
+
+
+def test_unseen_garbled_words_score_below_ordinary_text(spark):
+    draw = random.Random(7)
+    # Half of the words are names that are too many for the vocabulary.
+    names = ["name" + "".join(draw.choices("abcdefgh", k=6)) for _ in range(9_000)]
+    text = lambda n: " ".join(f"{draw.choice(names)} {word}" for word in sentences(draw, n).split())
+    docs = spark.createDataFrame([(k, text(60)) for k in range(400)], "doc_id long, text string")
+    network = likelihood.fit(docs)
+    # Garbled words made up for this test.
+    garbled = lambda: " ".join("".join(draw.choices("qxzjkvw", k=9)) for _ in range(100))
+    rows = [(k, text(10)) for k in range(30)] + [(-k - 1, garbled()) for k in range(30)]
+    found = {r["doc_id"]: r["likelihood"]["per_word"] for r in likelihood.score(
+        spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
+    assert max(found[-k - 1] for k in range(30)) < min(found[k] for k in range(30))
+
+
+def test_shares_of_an_entry_sum_to_one():
+    words = np.random.default_rng(1).integers(0, 2 ** 63, 50_000).astype(np.uint64)
+    n = np.random.default_rng(2).integers(3, 90, len(words))
+    shares = likelihood.WordShares.from_counts(words, n, rare_words=20_000, rare_total=30_000)
+    listed = np.bincount((shares.words % np.uint64(likelihood.SHARED)).astype(int), np.exp(shares.log_share.astype(float)))
+    # The rarer words, and as many unseen ones as there are words, take the rest.
+    others = (len(words) + 2 * 20_000) / likelihood.SHARED * np.exp(shares.log_unseen.astype(float))
+    assert listed + others == pytest.approx(1, abs=1e-3)
+    assert shares.log_unseen.max() < shares.log_share.max()
