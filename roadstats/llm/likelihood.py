@@ -13,8 +13,9 @@ the reserve. The output of the network is a softmax in two steps, first the shel
 costs two short softmaxes whatever the size of the vocabulary.
 
 Training starts on a bounded sample on the driver. Every task then trains a
-copy on a share of the words of each of its documents, and the copies are
-averaged by the words they saw, so all documents shape the model.
+copy on a tenth of the words of its documents, and the copies are averaged by
+the words they saw. A short document may add nothing to the network; the word
+counts are those of all documents.
 
 Words are lower-cased (A-Z) and separated by white space. Null texts and texts
 without words have no words and a log-likelihood of 0.
@@ -43,7 +44,7 @@ SIDES = (-2, -1, 1, 2)
 RATE = 0.5
 BATCH = 4_096
 WARM_UP_TEXTS = 2_000
-# The share of each document's words that its task trains on.
+# The share of its words that a task trains on.
 TRAIN_SHARE = 0.1
 # Words whose counts every task holds, and what each leaves of its count to unseen words.
 COUNTED_WORDS = 2_000_000
@@ -201,7 +202,7 @@ def count_words(texts: DataFrame, size: int = PAD - SHARED, listed: int = COUNTE
 
 
 def fit(docs: DataFrame, text: str = "text") -> WindowNetwork:
-    """Train on ``docs``: a warm-up on the driver, then all documents on the executors."""
+    """Train on ``docs``: a warm-up on the driver, then a tenth of all words on the executors."""
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
     n = max(texts.count(), 1)
     vocabulary, shares = count_words(texts)
