@@ -7,6 +7,7 @@ depend on Spark's batch size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +73,16 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def parts(text: str | bytes, gap: re.Pattern, size: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of consecutive parts of a text, each about ``size`` long and cut where ``gap`` matches."""
+    start = 0
+    while start < len(text):
+        found = gap.search(text, start + size)
+        end = found.start() if found else len(text)
+        yield start, end
+        start = end
+
+
 def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code points of a slice and the offsets of its texts in them."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
