@@ -153,9 +153,9 @@ def late_reading_summary(classified: DataFrame) -> DataFrame:
         F.max("offsets_late").alias("max_offsets_late"))
 
 
-def released_facts(classified: DataFrame, week_origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
-    """Accepted readings as daily facts with their week index."""
-    return (classified.where(F.col("status") == "accepted")
+def released_facts(classified: DataFrame, week_origin: dt.date = DEFAULT_ORIGIN, status: str = "accepted") -> DataFrame:
+    """Accepted readings (or those of another status) as daily facts with their week index."""
+    return (classified.where(F.col("status") == status)
             .select("partition", "offset", "station_id", "station_name", "date",
                     "total_transits", "day_of_week",
                     week_index(F.col("date"), week_origin).alias("week")))
@@ -167,3 +167,53 @@ def marker_summary(markers: DataFrame) -> DataFrame:
             .agg(F.max("date").alias("date"), F.count(F.lit(1)).alias("markers"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
             .withColumn("repeated", F.col("markers") > 1))
+
+
+def ingest_backlog(readings: DataFrame, markers: DataFrame, released: DataFrame, origin: DataFrame) -> DataFrame:
+    """Every day from the origin on that a reading or marker names: is it released, and if not, why?
+
+    Released days follow each other from the origin, so the day after the last of
+    them holds back all others, also if no message names it. A dated marker
+    without a producer names a day but closes it for no one.
+    """
+    dated = markers.where(F.col("date").isNotNull())
+    seen = dated.groupBy("date").agg(F.collect_set("producer").alias("_seen"))
+    counted = readings.groupBy("date").agg(F.count(F.lit(1)).alias("readings"))
+    # One row each: all producers, and the first day that is not released.
+    everyone = dated.agg(F.collect_set("producer").alias("_all"), F.lit(1).alias("_one"))
+    first_open = (released.agg(F.count(F.lit(1)).cast("int").alias("_released"), F.lit(1).alias("_one")).join(_one_row(origin), "_one")
+                  .select("_one", "origin", F.date_add("origin", F.col("_released")).alias("_open")))
+    days = (counted.join(seen, "date", "full").withColumn("_one", F.lit(1))
+            .join(F.broadcast(everyone), "_one").join(F.broadcast(first_open), "_one").where(F.col("date") >= F.col("origin")))
+    is_released = F.col("date") < F.col("_open")
+    nobody = F.array().cast("array<string>")
+    return days.select(
+        "date", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), is_released.alias("released"),
+        F.sort_array(F.array_except("_all", F.coalesce("_seen", nobody))).alias("missing_producers"),
+        F.when(~is_released, F.col("_open")).alias("held_back_by"))
+
+
+def restart_offsets(parsed: DataFrame, classified: DataFrame, released: DataFrame, origin: DataFrame) -> DataFrame:
+    """Where a restarted ingest must begin in each partition so that no open day loses messages.
+
+    A day is open in a partition while it is not released, or has readings there
+    that still wait. Everything before the first message of an open day may expire.
+    """
+    dated = parsed.select("partition", "offset", F.coalesce("date", "marker_date").alias("date")).where(F.col("date").isNotNull())
+    firsts = dated.groupBy("partition", "date").agg(F.min("offset").alias("_first"))
+    waiting = (classified.where(F.col("status") == "pending").groupBy("partition", "date")
+               .agg(F.lit(True).alias("_waiting")))
+    open_days = (firsts.join(waiting, ["partition", "date"], "left")
+                 .join(released.select("date", F.lit(True).alias("_released")), "date", "left")
+                 .withColumn("_one", F.lit(1)).join(_one_row(origin), "_one")
+                 .where(F.col("origin").isNull()
+                        | ((F.col("date") >= F.col("origin")) & (F.col("_released").isNull() | F.col("_waiting").isNotNull()))))
+    starts = open_days.groupBy("partition").agg(F.min("_first").alias("_start"), F.min("date").alias("first_open_day"))
+    ends = parsed.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    # One row for each partition of the log.
+    points, small = bounded_local(ends.join(starts, "partition", "left").select(
+        "partition", F.coalesce("_start", "_end").alias("restart_offset"), "first_open_day"))
+    joined = parsed.select("partition", "offset").join(F.broadcast(points) if small else points, "partition")
+    needed = F.col("offset") >= F.col("restart_offset")
+    return (joined.groupBy("partition", "restart_offset", "first_open_day")
+            .agg(F.count_if(needed).alias("to_read"), F.count_if(~needed).alias("may_expire")))

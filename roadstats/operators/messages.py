@@ -70,6 +70,10 @@ def parse_log(decoded: DataFrame) -> DataFrame:
                         "ok", "marker_text", "producer", "marker_date", reason.alias("reason"))
 
 
+# What gating and classifying need of a parsed message; the texts stay behind.
+GATE_COLUMNS = ["partition", "offset", "kind", *READING_COLUMNS, "ok", "marker_text", "producer", "marker_date"]
+
+
 def parse_markers(decoded: DataFrame) -> DataFrame:
     """End-of-day markers with the marked text, producer and date."""
     return markers_of(parse_log(decoded))
@@ -92,7 +96,9 @@ def payload_rejects(decoded: DataFrame) -> DataFrame:
 
 def readings_for_day(decoded: DataFrame, day) -> DataFrame:
     """Well-formed readings of one day, whatever their status against markers."""
-    return good_readings(decoded).where(F.col("date") == F.lit(day))
+    # A cheap look for the date's text spares parsing the messages of all other days.
+    named = decoded.where(F.contains(F.col("value_text"), F.date_format(F.lit(day), "dd/MM/yyyy")))
+    return good_readings(named).where(F.col("date") == F.lit(day))
 
 
 def readings_of(parsed: DataFrame) -> DataFrame:

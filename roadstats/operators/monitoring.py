@@ -49,18 +49,18 @@ def network_daily_total(facts: DataFrame) -> DataFrame:
     """Per day: reporting stations, their facts and total, and station 0's share.
 
     Facts without a date form their own row (``date`` null), so every fact is
-    counted once.
+    counted once. A total beyond 64 bits is null.
     """
     per_station = facts.groupBy("date", "station_id").agg(
-        F.count(F.lit(1)).alias("_facts"), F.sum("total_transits").alias("_total"))
+        F.count(F.lit(1)).alias("_facts"), F.sum(F.col("total_transits").cast("decimal(20,0)")).alias("_total"))
     real = _assigned(F.col("station_id"))
     return per_station.groupBy("date").agg(
         F.count_if(real).alias("stations"),
         F.coalesce(F.sum(F.when(real, F.col("_facts"))), F.lit(0)).alias("facts"),
-        F.coalesce(F.sum(F.when(real, F.col("_total"))), F.lit(0)).cast("bigint")
+        F.coalesce(F.sum(F.when(real, F.col("_total"))), F.lit(0)).try_cast("bigint")
         .alias("total_transits"),
         F.coalesce(F.sum(F.when(~real, F.col("_facts"))), F.lit(0)).alias("unassigned_facts"),
-        F.coalesce(F.sum(F.when(~real, F.col("_total"))), F.lit(0)).cast("bigint")
+        F.coalesce(F.sum(F.when(~real, F.col("_total"))), F.lit(0)).try_cast("bigint")
         .alias("unassigned_transits"))
 
 
@@ -71,7 +71,7 @@ RECONCILE_STATUSES = ["match", "missing_in_store", "missing_in_log", "count_diff
 def _per_station_day(facts: DataFrame, days: DataFrame, prefix: str) -> DataFrame:
     return (facts.join(days, "date", "left_semi").groupBy("station_id", "date")
             .agg(F.count(F.lit(1)).alias(f"{prefix}_facts"),
-                 F.sum("total_transits").alias(f"{prefix}_total")))
+                 F.try_sum("total_transits").alias(f"{prefix}_total")))
 
 
 def reconcile_facts(stored: DataFrame, released: DataFrame, days: DataFrame) -> DataFrame:

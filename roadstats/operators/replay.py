@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN
 from ..functions.text import csv_quote
-from .common import global_position
+from .common import global_position, position_within
 
 MARKER_KEY = "SYSTEM"
 PRODUCER_PREFIX = "Sensor"
@@ -50,9 +50,14 @@ def encode_readings(sharded: DataFrame) -> DataFrame:
                       F.col("station_name"), F.col("total_transits")).alias("value"))
 
 
-def day_markers(sharded: DataFrame, origin: dt.date = DEFAULT_ORIGIN) -> DataFrame:
-    """A marker for every shard and every day from origin to the last day of any shard."""
+def day_markers(sharded: DataFrame, origin: dt.date = DEFAULT_ORIGIN, k: int | None = None) -> DataFrame:
+    """A marker for every shard and every day from origin to the last day of any shard.
+
+    With ``k`` all shards from 1 to k have markers, also those without rows.
+    """
     shards = sharded.select("shard").distinct()
+    if k is not None:
+        shards = sharded.sparkSession.range(1, k + 1).select(F.col("id").cast("int").alias("shard"))
     last = sharded.agg(F.max("date").alias("_last")).withColumn("_one", F.lit(1))
     days = (shards.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
             .where(F.col("_last") >= F.lit(origin))
@@ -78,14 +83,26 @@ def day_markers_reference(sharded: DataFrame, origin: dt.date = DEFAULT_ORIGIN)
         marker_value(F.col("_marked"), F.col("shard")).alias("value"))
 
 
+def _messages(readings: DataFrame, markers: DataFrame) -> DataFrame:
+    """Readings and markers together; ``_kind`` puts a day's markers after its readings."""
+    r = readings.select("date", F.lit(0).alias("_kind"), "station_id", "value", "shard", "key")
+    m = markers.select("date", F.lit(1).alias("_kind"), F.lit(None).cast("bigint")
+                       .alias("station_id"), "value", "shard", "key")
+    return r.unionByName(m)
+
+
+def producer_logs(readings: DataFrame, markers: DataFrame) -> DataFrame:
+    """Each shard's messages in a log partition of its own, numbered from 0 by date."""
+    numbered = position_within(_messages(readings, markers), ["shard"], ["date", "_kind", "station_id", "value"], "_pos",
+                               broadcast_groups=True)
+    return numbered.select((F.col("shard") - 1).cast("int").alias("partition"), (F.col("_pos") - 1).alias("offset"), "key", "value")
+
+
 def message_log(readings: DataFrame, markers: DataFrame, partition: int = 0,
                 from_offset: int = 0) -> DataFrame:
     """All messages in one partition, by date, readings (by station, value)
     before markers (by shard), numbered from 0; those at or after ``from_offset``."""
-    r = readings.select("date", F.lit(0).alias("_kind"), "station_id", "value", "shard", "key")
-    m = markers.select("date", F.lit(1).alias("_kind"), F.lit(None).cast("bigint")
-                       .alias("station_id"), "value", "shard", "key")
-    numbered = global_position(r.unionByName(m),
+    numbered = global_position(_messages(readings, markers),
                                ["date", "_kind", "station_id", "value", "shard"], "_pos")
     return (numbered.select(F.lit(partition).cast("int").alias("partition"),
                             (F.col("_pos") - 1).alias("offset"), "key", "value")

@@ -30,7 +30,7 @@ def daily_series(facts: DataFrame) -> DataFrame:
     # average, so the rows are joined back once; with one row per station it
     # is broadcast after a size check, so the facts are not shuffled again.
     per_station = checked_broadcast(numbered.groupBy(F.col("station_id").alias("_sid")).agg(
-        F.min("_g").alias("_g0"), F.sum("total_transits").alias("_s"),
+        F.min("_g").alias("_g0"), F.try_sum("total_transits").alias("_s"),
         F.count("total_transits").alias("_c")))
     return (numbered.join(per_station, F.col("station_id") == F.col("_sid"))
             .select("_id", "station_id", (F.col("_g") - F.col("_g0") + 1).alias("position"),

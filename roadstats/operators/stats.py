@@ -15,7 +15,7 @@ each new day's partials instead of rereading the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN, iso_weekday, noon, week_index
@@ -70,7 +70,7 @@ def updated_to(facts: DataFrame) -> DataFrame:
 
 
 # grouping_id() of each grouping set over (station_id, day_of_week, week).
-_BY_STATION, _BY_WEEKDAY, _BY_WEEK = 3, 1, 2
+BY_STATION, BY_WEEKDAY, BY_WEEK = 3, 1, 2
 PARTIAL_KEYS = ["station_id", "day_of_week", "week", "_gid"]
 
 
@@ -89,31 +89,35 @@ def stat_partials(facts: DataFrame) -> DataFrame:
                  F.max("date").alias("_last"), F.grouping_id().alias("_gid")))
 
 
-def merge_partials(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Partials of the union of two fact sets, from the partials of each.
+def sum_partials(partials: DataFrame) -> DataFrame:
+    """Partials with several rows for a key, as after additions, to one row each.
 
     A sum that left the 64-bit range stays null.
     """
     out_of_range = F.bool_or(F.col("_s").isNull() & (F.col("_c") > 0))
-    return (older.select(*PARTIAL_KEYS, "_s", "_c", "_last")
-            .unionByName(newer.select(*PARTIAL_KEYS, "_s", "_c", "_last"))
-            .groupBy(*PARTIAL_KEYS)
+    return (partials.groupBy(*PARTIAL_KEYS)
             .agg(F.when(~out_of_range, F.try_sum("_s")).alias("_s"), F.sum("_c").alias("_c"), F.max("_last").alias("_last")))
 
 
-def fold_partials(partials: DataFrame) -> DataFrame:
-    """One statistics row per station from its partial aggregates."""
+def merge_partials(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Partials of the union of two fact sets, from the partials of each."""
+    columns = [*PARTIAL_KEYS, "_s", "_c", "_last"]
+    return sum_partials(older.select(*columns).unionByName(newer.select(*columns)))
+
+
+def fold_partials(partials: DataFrame, *by: str) -> DataFrame:
+    """One statistics row per station (and value of ``by``) from its partial aggregates."""
     gid = F.col("_gid")
     mean = truncated_mean("_s", "_c")
-    weekday_entry = F.when((gid == _BY_WEEKDAY) & F.col("day_of_week").isNotNull(),
+    weekday_entry = F.when((gid == BY_WEEKDAY) & F.col("day_of_week").isNotNull(),
                            F.struct(F.col("day_of_week").cast("string"), mean))
-    week_entry = F.when((gid == _BY_WEEK) & F.col("week").isNotNull(),
+    week_entry = F.when((gid == BY_WEEK) & F.col("week").isNotNull(),
                         F.struct(F.col("week").cast("string"), F.col("_s")))
-    return partials.groupBy("station_id").agg(
-        F.max(F.when(gid == _BY_STATION, mean)).alias("daily_avg"),
+    return partials.groupBy("station_id", *by).agg(
+        F.max(F.when(gid == BY_STATION, mean)).alias("daily_avg"),
         F.map_from_entries(F.collect_list(weekday_entry)).alias("day_of_week_avg"),
         F.map_from_entries(F.collect_list(week_entry)).alias("weekly_total"),
-        F.date_format(F.max(F.when(gid == _BY_STATION, F.col("_last"))), "yyyy-MM-dd")
+        F.date_format(F.max(F.when(gid == BY_STATION, F.col("_last"))), "yyyy-MM-dd")
         .alias("updated_to"))
 
 
@@ -122,6 +126,31 @@ def station_stats(facts: DataFrame) -> DataFrame:
     return fold_partials(stat_partials(facts))
 
 
+def stats_history(facts: DataFrame) -> DataFrame:
+    """The statistics of every station as they stood after each day on which it has a fact.
+
+    Sums run over days, so a station is at most as large as the calendar. A
+    running sum holds from its day until the next one that changes it, and is handed to
+    all the station's days in between.
+    """
+    known = facts.where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+    daily = (known.groupingSets([["station_id", "date"], ["station_id", "date", "day_of_week"], ["station_id", "date", "week"]],
+                                "station_id", "date", "day_of_week", "week")
+             .agg(F.try_sum("total_transits").alias("_s"), F.count("total_transits").alias("_c"),
+                  F.grouping_id().bitwiseAND(3).alias("_gid")))
+    until = Window.partitionBy("station_id", "_gid", "day_of_week", "week").orderBy("date")
+    so_far = until.rowsBetween(Window.unboundedPreceding, 0)
+    out_of_range = F.bool_or(F.col("_s").isNull() & (F.col("_c") > 0)).over(so_far)
+    running = daily.select(
+        "station_id", "day_of_week", "week", "_gid", F.col("date").alias("_from"), F.lead("date").over(until).alias("_until"),
+        F.when(~out_of_range, F.try_sum("_s").over(so_far)).alias("_s"), F.sum("_c").over(so_far).alias("_c"))
+    days = known.groupBy("station_id").agg(F.collect_set("date").alias("_days"))
+    held = F.filter("_days", lambda d: (d >= F.col("_from")) & (F.col("_until").isNull() | (d < F.col("_until"))))
+    spread = (running.join(days, "station_id").select("station_id", "day_of_week", "week", "_gid", "_s", "_c", F.explode(held).alias("date"))
+              .withColumn("_last", F.col("date")))
+    return fold_partials(spread, "date")
+
+
 def calendar_columns(facts: DataFrame, origin=DEFAULT_ORIGIN) -> DataFrame:
     """Noon timestamp, week index and ISO weekday of each fact's date."""
     week = week_index(F.col("date"), origin)

@@ -1,17 +1,11 @@
 """Batch ingest of the message log into the fact and statistics stores.
 
-One run of :func:`ingest_log` follows a fixed protocol, so that running it
-again, or after a crash at any step, leaves the tables unchanged:
-
-1. decode and parse the log with declared schemas;
-2. gate days on the markers of every producer and release them in calendar
-   order; subtract the days already recorded as published;
-3. overwrite the ``daily_transits`` partition of each newly released day with
-   its accepted readings (dynamic partition overwrite, so other days are
-   untouched and a repeated write replaces instead of appending);
-4. replace ``station_stats`` with statistics over all stored facts;
-5. write the late-reading and payload-reject reports;
-6. record the newly published days, last.
+One run of :func:`ingest_log` parses the log once, gates days on the markers of
+every producer and releases them in calendar order. It writes each newly
+released day's accepted readings, the statistics over all stored facts, and the
+reports of late readings and payload rejects. All of it becomes current at once,
+last, so a reader never sees half a run, and a run that stops anywhere changes
+nothing; running again leaves the tables unchanged.
 
 The released-day list is one row per calendar day, so it is collected.
 """
@@ -19,86 +13,40 @@ The released-day list is one row per calendar day, so it is collected.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from .. import schemas
-from ..functions.calendar import DEFAULT_ORIGIN, noon
+from ..functions.calendar import noon
 from ..operators import gating, messages, stats
 from ..operators.common import bounded_local
-from ..session import checkpoint_root, fresh_location, path_exists
+from ..session import checkpoint_root, fresh_location, path_exists, written
 from ..sources import store
 from ..sources.tables import read_traffic_log, read_transit_docs
+from ..sources.versions import Change, VersionedStore
+from .log import released_facts
 
-PUBLISHED = StructType([StructField("date", DateType())])
-SOURCE = StructField("source", StringType())
+# The tables that an ingest keeps.
+DAILY, STATS, PARTIALS, RELEASED, LATE, REJECTS = (
+    "daily_transits", "station_stats", "stat_partials", "released_days", "late_readings", "payload_rejects")
+DAY = StructType([StructField("date", DateType())])
+SOURCED_FACT = StructType([*schemas.DAILY_FACT.fields, StructField("source", StringType())])
 
 
-@dataclass(frozen=True)
-class IngestState:
-    """Locations of the tables one ingest maintains, under a shared folder."""
+def write_statistics(tables: VersionedStore, facts: DataFrame) -> list[Change]:
+    """Write the statistics of ``facts`` and the sums behind them."""
+    sums = tables.write(PARTIALS, stats.stat_partials(facts))
+    return sums + tables.write(STATS, stats.fold_partials(tables.read(PARTIALS, schemas.STAT_PARTIALS, sums)))
 
-    root: str
 
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily_transits"
+def ingest_log(spark: SparkSession, log: DataFrame, tables: VersionedStore, origin: dt.date | None = None,
+               producers: int | None = None, stored: DataFrame | None = None) -> list[dt.date]:
+    """Run the ingest over ``log``; return the days written this run.
 
-    @property
-    def stats(self) -> str:
-        return f"{self.root}/station_stats"
-
-    @property
-    def published(self) -> str:
-        return f"{self.root}/published_days"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late_readings"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/payload_rejects"
-
-
-def published_days(spark: SparkSession, state: IngestState) -> set[dt.date]:
-    if not path_exists(spark, state.published):
-        return set()
-    return {r["date"] for r in spark.read.schema(PUBLISHED).parquet(state.published).collect()}
-
-
-def read_facts(spark: SparkSession, state: IngestState, with_source: bool = False,
-               replaced: list[dt.date] | None = None) -> DataFrame:
-    """The fact table; of the days in ``replaced`` only the facts that came from the log.
-
-    Writing a day replaces its partition, but a replaced day without any
-    accepted reading writes nothing, so older stored facts are left out here.
-    """
-    if replaced:
-        stale = (F.col("source") == "store") & F.col("date").isin(replaced)
-        facts = read_facts(spark, state, with_source=True).where(~F.coalesce(stale, F.lit(False)))
-        return facts if with_source else facts.drop("source")
-    extra = (SOURCE,) if with_source else ()
-    if not path_exists(spark, state.daily):
-        schema = StructType([*schemas.DAILY_FACT.fields, *extra])
-        return spark.createDataFrame([], schema)
-    return store.read_daily(spark, state.daily, extra_columns=extra)
-
-
-def refresh_stats(spark: SparkSession, state: IngestState, replaced: list[dt.date] | None = None) -> None:
-    store.write_stats(stats.station_stats(read_facts(spark, state, replaced=replaced)), state.stats)
-
-
-def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
-               origin: dt.date | None = None, producers: int | None = None,
-               source: str | None = None, republish: bool = False) -> list[dt.date]:
-    """Run the ingest protocol over ``log``; return the days written this run.
-
-    ``republish`` rewrites every released day, not only new ones (used when
-    the fact table was reloaded from another store).
+    With ``stored`` facts the table is built anew: every released day comes from
+    the log and all others from there.
     """
     # Parse the log once; the gate, the facts and both reports read the result.
     checkpoint_root(spark)
@@ -106,34 +54,32 @@ def ingest_log(spark: SparkSession, log: DataFrame, state: IngestState,
     readings = messages.readings_of(parsed)
     markers = gating.local_markers(messages.markers_of(parsed))
     origin_df = bounded_local(gating.origin_frame(readings, origin))[0]
-    released = gating.released_days(gating.day_completeness(markers, producers), origin_df)
-    released_list = sorted(r["date"] for r in released.collect())
-    done = set() if republish else published_days(spark, state)
-    new_days = [d for d in released_list if d not in done]
-    released_local = spark.createDataFrame([(d,) for d in released_list], PUBLISHED)
-    classified = gating.classify_readings(readings, markers, origin_df, released_local)
+    released = sorted(r["date"] for r in gating.released_days(gating.day_completeness(markers, producers), origin_df).collect())
+    classified = gating.classify_readings(readings, markers, origin_df, spark.createDataFrame([(d,) for d in released], DAY))
+    done = tables.contents(RELEASED) if stored is None else {}
+    new_days = [d for d in released if d not in done]
+    facts = (gating.released_facts(classified).where(F.col("date").isin(new_days)).drop("partition", "offset")
+             .withColumn("source", F.lit("log")))
+    changes: list[Change] = []
+    if stored is not None:
+        kept = stored.where(~F.col("date").isin(released) | F.col("date").isNull()).withColumn("source", F.lit("store"))
+        changes += [Change(DAILY, day, None) for day in tables.contents(DAILY)]
+        changes += tables.write_days(DAILY, kept.select(*SOURCED_FACT.names))
     if new_days:
-        facts = (gating.released_facts(classified)
-                 .where(F.col("date").isin(new_days)).drop("partition", "offset"))
-        extra = ()
-        if source is not None:
-            facts = facts.withColumn("source", F.lit(source))
-            extra = ("source",)
-        store.write_daily(facts, state.daily, extra_columns=extra)
-    refresh_stats(spark, state, released_list if republish else None)
-    gating.late_readings(classified).write.mode("overwrite").parquet(state.late)
-    messages.rejects_of(parsed).write.mode("overwrite").parquet(state.rejects)
-    if new_days:
-        (spark.createDataFrame([(d,) for d in new_days], PUBLISHED)
-         .write.mode("append").parquet(state.published))
+        changes += tables.write_days(DAILY, facts.select(*SOURCED_FACT.names), new_days)
+    changes += [Change(RELEASED, day, None) for day in new_days]
+    changes += write_statistics(tables, tables.read_days(DAILY, schemas.DAILY_FACT, pending=changes))
+    changes += tables.write(LATE, gating.late_readings(classified))
+    changes += tables.write(REJECTS, messages.rejects_of(parsed))
+    tables.publish(changes)
     return new_days
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The whole batch ingest over the log; returns daily_transits after the run."""
-    state = IngestState(state_dir or fresh_location(spark, "daily_ingest"))
-    ingest_log(spark, read_traffic_log(spark, tables_dir), state)
-    return read_facts(spark, state)
+    tables = VersionedStore(spark, state_dir or fresh_location(spark, "daily_ingest"))
+    ingest_log(spark, read_traffic_log(spark, tables_dir), tables)
+    return tables.read_days(DAILY, schemas.DAILY_FACT)
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -141,38 +87,20 @@ def resume_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
     Stored facts of days the log does not release are kept as stored
     (``source = 'store'``, duplicates and damaged rows included); each
-    released day is replaced as a whole by the log's facts (``source = 'log'``).
-    Statistics are recomputed over the merged facts.
+    released day is replaced as a whole by the log's facts (``source = 'log'``),
+    also by none. Statistics are recomputed over the merged facts.
     """
-    state = IngestState(state_dir or fresh_location(spark, "resume_ingest"))
-    log = read_traffic_log(spark, tables_dir)
-    decoded = messages.decode_envelope(log)
-    readings = messages.good_readings(decoded)
-    markers = gating.local_markers(messages.parse_markers(decoded))
-    released = gating.released_days(gating.day_completeness(markers),
-                                    gating.origin_frame(readings))
-    released_list = [r["date"] for r in released.collect()]
-    stored = (store.stored_facts(read_transit_docs(spark, tables_dir)).drop("_id")
-              .where(~F.col("date").isin(released_list) | F.col("date").isNull())
-              .withColumn("source", F.lit("store")))
-    store.write_daily(stored, state.daily, extra_columns=("source",))
-    ingest_log(spark, log, state, source="log", republish=True)
-    return read_facts(spark, state, with_source=True, replaced=released_list)
-
-
-def _released_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = messages.decode_envelope(read_traffic_log(spark, tables_dir))
-    readings = messages.good_readings(decoded)
-    markers = gating.local_markers(messages.parse_markers(decoded))
-    origin_df = bounded_local(gating.origin_frame(readings))[0]
-    return gating.released_facts(gating.classify_readings(readings, markers, origin_df))
+    tables = VersionedStore(spark, state_dir or fresh_location(spark, "resume_ingest"))
+    stored = store.stored_facts(read_transit_docs(spark, tables_dir)).drop("_id")
+    ingest_log(spark, read_traffic_log(spark, tables_dir), tables, stored=stored)
+    return tables.read_days(DAILY, SOURCED_FACT)
 
 
 def daily_roundtrip(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 3, 10),
                     state_dir: str | None = None) -> DataFrame:
     """Write released facts by date, rewrite one day twice, read the table back."""
     path = state_dir or fresh_location(spark, "daily_roundtrip")
-    facts = _released_facts(spark, tables_dir).drop("partition", "offset")
+    facts = written(released_facts(spark, tables_dir), "released_facts").drop("partition", "offset")
     store.write_daily(facts, path)
     one_day = facts.where(F.col("date") == F.lit(day))
     store.write_daily(one_day, path)
@@ -180,17 +108,18 @@ def daily_roundtrip(spark: SparkSession, tables_dir: str, day: dt.date = dt.date
     return store.read_daily(spark, path)
 
 
-def fact_documents(released: DataFrame) -> DataFrame:
-    """Released facts shaped as store documents with a deterministic id.
+def message_id() -> Column:
+    """A document id of 24 hex digits from a message's log position: 8 for the partition, 16 for the offset.
 
-    The id is 24 hex digits, 8 for the log partition and 16 for the offset,
-    so the same reading always maps to the same document and different
-    readings never collide.
+    The same reading always has the same id and different readings never share one.
     """
-    doc_id = F.concat(F.lpad(F.hex(F.col("partition").cast("bigint")), 8, "0"),
-                      F.lpad(F.hex(F.col("offset")), 16, "0"))
+    return F.lower(F.concat(F.lpad(F.hex(F.col("partition").cast("bigint")), 8, "0"), F.lpad(F.hex(F.col("offset")), 16, "0")))
+
+
+def fact_documents(released: DataFrame) -> DataFrame:
+    """Released facts shaped as store documents with a deterministic id."""
     return released.select(
-        F.lower(doc_id).alias("doc_id"), "station_id", "station_name",
+        message_id().alias("doc_id"), "station_id", "station_name",
         noon(F.col("date")).alias("date_noon"), "total_transits",
         F.col("day_of_week").cast("string").alias("day_of_week"), "week",
         F.col("date").alias("_day"))
@@ -222,12 +151,7 @@ def upsert_documents(spark: SparkSession, docs: DataFrame, path: str) -> None:
 def store_upsert_facts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert released facts as documents twice; the store keeps one per reading."""
     path = store_dir or fresh_location(spark, "fact_documents")
-    docs = fact_documents(_released_facts(spark, tables_dir))
+    docs = fact_documents(released_facts(spark, tables_dir))
     upsert_documents(spark, docs, path)
     upsert_documents(spark, docs, path)
     return spark.read.schema(docs.schema).parquet(path).drop("_day")
-
-
-__all__ = ["IngestState", "ingest_log", "daily_ingest", "resume_ingest", "daily_roundtrip",
-           "store_upsert_facts", "fact_documents", "upsert_documents", "read_facts",
-           "published_days", "DEFAULT_ORIGIN"]

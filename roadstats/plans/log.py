@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import gating, messages
 from ..operators.common import bounded_local
 from ..operators.common import global_position
-from ..session import fresh_location
+from ..session import fresh_location, written
 from ..sources.tables import read_traffic_log
 
 DEFAULT_DAY = dt.date(2025, 3, 10)
@@ -53,20 +53,38 @@ def log_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gating.log_high_water(read_traffic_log(spark, tables_dir))
 
 
+def gated_log(decoded: DataFrame, origin: dt.date | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The parsed log with its markers, origin and released days.
+
+    Every message is parsed once and written; all else is read from the result.
+    """
+    parsed = written(messages.parse_log(decoded).select(*messages.GATE_COLUMNS), "parsed_log")
+    markers = gating.local_markers(messages.markers_of(parsed))
+    origin_df = bounded_local(gating.origin_frame(messages.readings_of(parsed), origin))[0]
+    return parsed, markers, origin_df, bounded_local(gating.released_days(gating.day_completeness(markers), origin_df))[0]
+
+
 def released_days(spark: SparkSession, tables_dir: str, origin: dt.date | None = None) -> DataFrame:
-    decoded = decoded_log(spark, tables_dir)
-    origin_df = gating.origin_frame(messages.good_readings(decoded), origin)
-    markers = gating.local_markers(messages.parse_markers(decoded))
-    return gating.released_days(gating.day_completeness(markers), origin_df)
+    return gated_log(decoded_log(spark, tables_dir), origin)[3]
 
 
 def classified_readings(spark: SparkSession, tables_dir: str,
                         origin: dt.date | None = None) -> DataFrame:
-    decoded = decoded_log(spark, tables_dir)
-    readings = messages.good_readings(decoded)
-    markers = gating.local_markers(messages.parse_markers(decoded))
-    origin_df = bounded_local(gating.origin_frame(readings, origin))[0]
-    return gating.classify_readings(readings, markers, origin_df)
+    parsed, markers, origin_df, released = gated_log(decoded_log(spark, tables_dir), origin)
+    return gating.classify_readings(messages.readings_of(parsed), markers, origin_df, released)
+
+
+def ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day in the log, whether it is released and, if not, which producers and which day it waits for."""
+    parsed, markers, origin_df, released = gated_log(decoded_log(spark, tables_dir))
+    return gating.ingest_backlog(messages.readings_of(parsed), markers, released, origin_df)
+
+
+def restart_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every log partition, where a restarted ingest must begin and how much of the log may expire."""
+    parsed, markers, origin_df, released = gated_log(decoded_log(spark, tables_dir))
+    classified = gating.classify_readings(messages.readings_of(parsed), markers, origin_df, released)
+    return gating.restart_offsets(parsed, classified, released, origin_df)
 
 
 def reading_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ TRANSIT_DOCS = StructType([
     StructField("week", IntegerType()),
 ])
 
+# Daily facts that a second store took from the message log.
+INGESTED_DOCS = StructType([StructField("station_id", LongType()) if f.name == "station_id" else f for f in TRANSIT_DOCS.fields])
+
 # Lookups made against the station endpoint.
 STATION_REQUESTS = StructType([
     StructField("request_id", LongType()),
@@ -61,6 +64,17 @@ STATION_STATS = StructType([
     StructField("updated_to", StringType()),
 ])
 
+# Sums behind the statistics, by station, station and weekday, or station and week (``_gid`` tells which).
+STAT_PARTIALS = StructType([
+    StructField("station_id", LongType()),
+    StructField("day_of_week", IntegerType()),
+    StructField("week", IntegerType()),
+    StructField("_s", LongType()),
+    StructField("_c", LongType()),
+    StructField("_last", DateType()),
+    StructField("_gid", LongType()),
+])
+
 # A station document: facts and statistics nested under the id.
 STATION_DOCUMENT = StructType([
     StructField("station_id", LongType()),
@@ -89,7 +103,7 @@ LOG_MESSAGE = StructType([
 ])
 
 __all__ = [
-    "EXPORT_LINES", "TRAFFIC_LOG", "TRANSIT_DOCS", "STATION_REQUESTS", "DAILY_FACT",
+    "EXPORT_LINES", "TRAFFIC_LOG", "TRANSIT_DOCS", "INGESTED_DOCS", "STAT_PARTIALS", "STATION_REQUESTS", "DAILY_FACT",
     "STATION_STATS", "STATION_DOCUMENT", "SHARD_ROW", "SHARD_HEADER", "LOG_MESSAGE",
     "BooleanType", "TimestampNTZType",
 ]

@@ -10,11 +10,12 @@ after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip_bom
-from ..operators.common import bounded_local
+from ..operators.common import bounded_local, checked_broadcast
+from ..session import written
 
 # Header names of the export columns and the column names they get here.
 EXPORT_FIELDS = [
@@ -32,15 +33,21 @@ SEPARATOR = ";"
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all ``*.csv`` files of a folder, as (file_name, line_no, line).
 
-    A file is read as one row to number its lines, so it must stay below
-    Spark's limit of 2 GB for a value. Lines end with a line feed, with or
-    without a carriage return before it.
+    Many tasks can share a file. A task numbers the lines of its block of the
+    file, and the lines of all earlier blocks are added; there is one row for each
+    block, so this table is small. Lines end with a line feed, with or
+    without a carriage return before it; a byte-order mark at the start of a file is no part of its first line.
     """
-    files = (spark.read.text(f"{folder.rstrip('/')}/*.csv", wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.regexp_replace("value", r"\r?\n\z", "").alias("text")))
-    numbered = files.select("file_name", F.posexplode(F.split("text", r"\r?\n")).alias("_at", "line"))
-    return numbered.select("file_name", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+    lines = (spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*.csv")
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"), F.regexp_replace("value", r"\r\z", "").alias("line")))
+    # Blocks are cut anew whenever the files are read, so the lines are written with their order.
+    lines = written(lines.withColumn("_order", F.monotonically_increasing_id()), "export_lines")
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return (lines.join(checked_broadcast(blocks), ["_path", "_block"])
+            .select("file_name", (F.col("_before") + F.col("_order") - F.col("_first") + 1).alias("line_no"), "line"))
 
 
 def _file_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

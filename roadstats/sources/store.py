@@ -1,21 +1,18 @@
 """The fact and statistics stores: stored documents, daily_transits, station_stats.
 
-``daily_transits`` is a Parquet table partitioned by ``date``. A day is written
-with dynamic partition overwrite, so writing the same day again replaces it
-instead of appending a copy (the write is idempotent). ``station_stats`` is
-replaced as a whole. Formats and options are parameters; Parquet is the
-default because every Spark deployment has it.
+Both tables are versioned (see ``versions``): writing days replaces them as a whole,
+so writing a day again never adds a copy, and readers see the old or the new state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from .. import schemas
 from ..functions.calendar import utc_date
 from ..functions.parsing import parse_signed_int
+from .versions import VersionedStore
 
 FACT_COLUMNS = [f.name for f in schemas.DAILY_FACT.fields]
 STATS_COLUMNS = [f.name for f in schemas.STATION_STATS.fields]
@@ -33,34 +30,22 @@ def stored_facts(docs: DataFrame) -> DataFrame:
         F.col("week").cast("int").alias("week"))
 
 
-def write_daily(facts: DataFrame, path: str, fmt: str = "parquet",
-                extra_columns: tuple[str, ...] = ()) -> None:
-    """Write facts partitioned by date, replacing only the days present.
+def write_daily(facts: DataFrame, path: str) -> None:
+    """Replace the days that ``facts`` has in the table of daily facts under ``path``."""
+    tables = VersionedStore(facts.sparkSession, path)
+    tables.publish(tables.write_days("daily_transits", facts.select(*FACT_COLUMNS)))
 
-    Rows are range-partitioned on (date, station) and, where they have one,
-    their log position, so each task writes few days and a day or a station
-    with very many facts is spread over several tasks.
-    """
-    position = [c for c in ("partition", "offset") if c in facts.columns]
-    (facts.repartitionByRange("date", "station_id", *position)
-     .select(*FACT_COLUMNS, *extra_columns)
-     .write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").save(path))
 
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The table of daily facts under ``path``."""
+    return VersionedStore(spark, path).read_days("daily_transits", schemas.DAILY_FACT)
 
-def read_daily(spark: SparkSession, path: str, fmt: str = "parquet",
-               extra_columns: tuple[StructField, ...] = ()) -> DataFrame:
-    """Read the daily_transits table with its declared schema."""
-    schema = StructType([*schemas.DAILY_FACT.fields, *extra_columns])
-    return spark.read.schema(schema).format(fmt).load(path).select(
-        *FACT_COLUMNS, *[f.name for f in extra_columns])
 
+def write_stats(stats: DataFrame, path: str) -> None:
+    """Replace the whole table of station statistics under ``path``."""
+    tables = VersionedStore(stats.sparkSession, path)
+    tables.publish(tables.write("station_stats", stats.select(*STATS_COLUMNS)))
 
-def write_stats(stats: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole station_stats table."""
-    stats.select(*STATS_COLUMNS).write.format(fmt).mode("overwrite").save(path)
 
-
-def read_stats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.schema(schemas.STATION_STATS).format(fmt).load(path)
+def read_stats(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedStore(spark, path).read("station_stats", schemas.STATION_STATS)

@@ -45,5 +45,9 @@ def read_transit_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "transit_docs", schemas.TRANSIT_DOCS)
 
 
+def read_ingested_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ingested_docs", schemas.INGESTED_DOCS)
+
+
 def read_station_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "station_requests", schemas.STATION_REQUESTS)

@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from roadstats import schemas
 from roadstats.plans import ingest, log as logjobs, lookup, preparation, statistics
 from roadstats.sources import shards
+from roadstats.sources.versions import VersionedStore
 
 from .helpers import rows_of
 
@@ -18,12 +20,14 @@ def test_daily_ingest_equals_released_facts_and_is_idempotent(spark, sf0001, scr
     want = rows_of(logjobs.released_facts(spark, sf0001).select(*FACT_COLS))
     first = rows_of(ingest.daily_ingest(spark, sf0001, scratch))
     assert first == want
-    stats_first = rows_of(spark.read.parquet(f"{scratch}/station_stats"))
+    tables = VersionedStore(spark, scratch)
+    stats_first = rows_of(tables.read(ingest.STATS, schemas.STATION_STATS))
     again = rows_of(ingest.daily_ingest(spark, sf0001, scratch))
     assert again == want
-    assert rows_of(spark.read.parquet(f"{scratch}/station_stats")) == stats_first
-    late = spark.read.parquet(f"{scratch}/late_readings").count()
-    assert late == logjobs.late_readings(spark, sf0001).count()
+    assert rows_of(tables.read(ingest.STATS, schemas.STATION_STATS)) == stats_first
+    late = logjobs.late_readings(spark, sf0001)
+    assert rows_of(tables.read(ingest.LATE, late.schema)) == rows_of(late)
+    assert late.count() == logjobs.late_readings(spark, sf0001).count()
 
 
 def test_resume_ingest_replaces_released_days(spark, sf0001, scratch):
@@ -73,7 +77,6 @@ def test_publish_equals_message_log(spark, sf0001, scratch):
 
 
 def test_documents_round_trip_through_json(spark, sf0001, scratch):
-    from roadstats import schemas
     out = lookup.export_documents(spark, sf0001, f"{scratch}/docs")
     parsed = out.select(F.from_json("json", schemas.STATION_DOCUMENT).alias("d")).select("d.*")
     assert rows_of(parsed) == rows_of(lookup.station_documents(spark, sf0001))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roadstats.plans import log as logjobs
-from roadstats.plans import lookup, monitoring, preparation, statistics
+from roadstats.plans import lookup, monitoring, preparation, statistics, trends
 
 from .helpers import duck_connection, duck_rows, rows_of
 
@@ -35,6 +35,9 @@ CASES = [
     (monitoring.station_gaps, monitoring.STATION_GAPS_SQL),
     (monitoring.network_daily_total, monitoring.NETWORK_DAILY_TOTAL_SQL),
     (preparation.export_duplicates, preparation.EXPORT_DUPLICATES_SQL),
+    (trends.weekly_comparison, trends.WEEKLY_COMPARISON_SQL),
+    (trends.unusual_days, trends.UNUSUAL_DAYS_SQL),
+    (trends.stats_history, trends.STATS_HISTORY_SQL),
 ]
 
 

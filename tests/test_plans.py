@@ -80,3 +80,11 @@ def test_the_log_is_parsed_in_one_scan(spark, sf0001):
     decoded = logjobs.decoded_log(spark, sf0001)
     for parse in (messages.parse_log, messages.payload_rejects):
         assert plan_of(parse(decoded)).count("FileScan parquet") == 1
+
+
+def test_classifying_reads_a_log_parsed_once(spark, sf0001):
+    """The plans scan the parsed log; no text is split or parsed again."""
+    for job in (logjobs.released_facts, logjobs.reading_status):
+        plan = plan_of(job(spark, sf0001))
+        assert "regexp_extract" not in plan and "split(" not in plan and "RLIKE" not in plan, job.__name__
+        assert plan.count("FileScan parquet") == 1, job.__name__

@@ -9,6 +9,7 @@ from roadstats import schemas
 from roadstats.operators import messages, replay, stats
 from roadstats.plans import ingest
 from roadstats.sources import exports
+from roadstats.sources.versions import VersionedStore
 
 from .helpers import rows_of
 
@@ -74,7 +75,8 @@ def test_a_released_day_without_readings_replaces_stored_facts(spark, scratch):
     again = rows_of(ingest.resume_ingest(spark, f"{scratch}/after", f"{scratch}/state"))
     assert again == rows_of(ingest.resume_ingest(spark, f"{scratch}/after", f"{scratch}/fresh"))
     assert sum(again.values()) == 2
-    assert rows_of(spark.read.parquet(f"{scratch}/state/station_stats")) == rows_of(spark.read.parquet(f"{scratch}/fresh/station_stats"))
+    state, fresh = (VersionedStore(spark, f"{scratch}/{name}").read(ingest.STATS, schemas.STATION_STATS) for name in ("state", "fresh"))
+    assert rows_of(state) == rows_of(fresh)
 
 
 def test_markers_for_every_day_up_to_the_last(spark):
