@@ -35,7 +35,7 @@ SCALE = 1_000_000_000
 TOP_TERMS = 10
 K = 2
 # Cells of a stripe, empty ones included, and pairs of quadrants walked at once.
-STRIPE_CELLS = 1 << 21
+STRIPE_CELLS = 1 << 18
 STEP = 1 << 18
 
 # Terms are runs of ASCII letters and of all characters beyond ASCII; A-Z is lower-cased.
