@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import DEFAULT_ORIGIN
 from ..operators import cleaning, replay, sharding
-from ..session import checkpoint_root, fresh_location
+from ..session import checkpoint_root, fresh_location, written
 from ..sources import exports, log as logsink, shards
 from ..sources.tables import read_export_lines
 
@@ -75,7 +75,8 @@ def shard_assignment(spark: SparkSession, tables_dir: str, k: int = K_SHARDS) ->
 
 
 def shard_rows(spark: SparkSession, tables_dir: str, k: int = K_SHARDS) -> DataFrame:
-    return sharding.shard_rows(clean_rows(spark, tables_dir), k).select(
+    # The boundaries and the rows are both read from lines that were typed once.
+    return sharding.shard_rows(written(clean_rows(spark, tables_dir), "clean_rows"), k).select(
         "file_name", "line_no", "shard", "date", "day_of_week", "station_id", "station_name",
         "total_transits")
 
