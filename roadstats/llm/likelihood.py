@@ -9,13 +9,13 @@ their own and all others share some by hash. A word of a shared entry gets its
 own part of the entry's probability, by its count; a reserve is kept for words
 that were never seen, so garbled words are unlikely. The list of counted words
 grows with the input up to a bound; what is rarer than all listed words shares
-the reserve. The output of the network is a softmax in two steps, first the shelf of 64 words and then the word on it, so a word
-costs two short softmaxes whatever the size of the vocabulary.
+the reserve. The number of entries grows with the fourth root of the number of
+words in the corpus. The output of the network is a softmax in two steps, first
+the shelf of a word and then the word on it, so a word costs two short softmaxes.
 
-Training starts on a bounded sample on the driver. Every task then trains a
-copy on a tenth of the words of its documents, and the copies are averaged by
-the words they saw. A short document may add nothing to the network; the word
-counts are those of all documents.
+Training starts on a bounded sample of passages on the driver. Every task then
+trains a copy on all words of its documents, and the copies are averaged by the
+words they saw, a few at a time until one is left.
 
 Words are lower-cased (A-Z) and separated by white space. Null texts and texts
 without words have no words and a log-likelihood of 0.
@@ -23,6 +23,7 @@ without words have no words and a log-likelihood of 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,18 +35,18 @@ from pyspark.sql import functions as F
 from .common import documents, keep, mix, text_slices, unit_hash
 from .shingles import word_hashes
 
-SHELF = 64
-SHELVES = 64
 SHARED = 64          # entries for words outside the vocabulary
-PAD = SHELF * SHELVES
+VOCABULARY = 64      # entries of their own that words have, times the fourth root of all words
 WIDTH = 16           # numbers an entry is described by
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
 RATE = 0.5
 BATCH = 4_096
-WARM_UP_TEXTS = 2_000
-# The share of its words that a task trains on.
-TRAIN_SHARE = 0.1
+# Passages of the warm-up sample and their length in characters.
+WARM_UP_PASSAGES = 2_000
+PASSAGE = 4_000
+# Trained copies that one task averages.
+AVERAGED = 16
 # Words whose counts every task holds, and what each leaves of its count to unseen words.
 COUNTED_WORDS = 2_000_000
 RESERVE = 0.25
@@ -92,7 +93,11 @@ class WindowNetwork:
         # A word's entry follows from its place in ``vocabulary``, the most frequent first.
         order = np.argsort(vocabulary)
         self.vocabulary, self.entry = vocabulary[order], SHARED + order
-        shapes = [(PAD + 1, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, SHELVES), (SHELVES,), (SHELVES, HIDDEN, SHELF), (SHELVES, SHELF)]
+        # As many shelves as places on each; ``pad`` stands for what lies beyond a text.
+        self.side = math.isqrt(SHARED + len(vocabulary) - 1) + 1
+        self.pad = self.side ** 2
+        shapes = [(self.pad + 1, WIDTH), (len(SIDES) * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, self.side), (self.side,),
+                  (self.side, HIDDEN, self.side), (self.side, self.side)]
         sizes = np.cumsum([0, *[int(np.prod(s)) for s in shapes]])
         if weights is None:
             draw = np.random.default_rng(0)
@@ -113,7 +118,7 @@ class WindowNetwork:
             known = self.vocabulary[at] == hashes
             own[known] = self.entry[at[known]]
         text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-        around = np.full((len(own), len(SIDES)), PAD, np.int64)
+        around = np.full((len(own), len(SIDES)), self.pad, np.int64)
         for k, side in enumerate(SIDES):
             here = np.arange(max(0, -side), min(len(own), len(own) - side))
             here = here[text[here] == text[here + side]]
@@ -137,10 +142,10 @@ class WindowNetwork:
     def log_p(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
         """The log-probability of each entry given its neighbours."""
         out = np.empty(len(own), np.float32)
-        order = np.argsort(own // SHELF, kind="stable")
+        order = np.argsort(own // self.side, kind="stable")
         for start in range(0, len(own), 1 << 15):
             here = order[start:start + (1 << 15)]
-            shelf, place = own[here] // SHELF, own[here] % SHELF
+            shelf, place = own[here] // self.side, own[here] % self.side
             _, hidden, on_shelf = self._forward(around[here])
             found = on_shelf[np.arange(len(here)), shelf]
             for k, a, b in _runs(shelf):
@@ -151,8 +156,8 @@ class WindowNetwork:
     def train(self, own: np.ndarray, around: np.ndarray) -> None:
         """One pass of gradient steps over the given words."""
         for start in range(0, len(own), BATCH):
-            here = start + np.argsort(own[start:start + BATCH] // SHELF, kind="stable")
-            n, shelf, place = len(here), own[here] // SHELF, own[here] % SHELF
+            here = start + np.argsort(own[start:start + BATCH] // self.side, kind="stable")
+            n, shelf, place = len(here), own[here] // self.side, own[here] % self.side
             context, hidden, on_shelf = self._forward(around[here])
             error = np.exp(on_shelf)
             error[np.arange(n), shelf] -= 1
@@ -165,7 +170,9 @@ class WindowNetwork:
                 steps += [(self.place[k], hidden[a:b].T @ error), (self.place_bias[k], error.sum(axis=0))]
             back *= 1 - hidden * hidden
             steps += [(self.inner, context.T @ back), (self.inner_bias, back.sum(axis=0))]
-            np.add.at(self.words, around[here].ravel(), (-RATE / n) * (back @ self.inner.T).reshape(-1, WIDTH))
+            # Places in the flat array, as numpy adds to rows of a matrix far more slowly.
+            cells = around[here].reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+            np.add.at(self.words.reshape(-1), cells.ravel(), (np.float32(-RATE / n) * (back @ self.inner.T)).ravel())
             for weights, gradient in steps:
                 weights -= (RATE / n) * gradient
 
@@ -181,8 +188,8 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     yield from zip(values[bounds[:-1]].tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
 
 
-def count_words(texts: DataFrame, size: int = PAD - SHARED, listed: int = COUNTED_WORDS) -> tuple[np.ndarray, WordShares]:
-    """Hashes of the ``size`` most frequent words of all texts, and the shares of all others, counted with Spark."""
+def count_words(texts: DataFrame, listed: int = COUNTED_WORDS) -> tuple[np.ndarray, WordShares]:
+    """Hashes of the most frequent words of all texts, and the shares of all others, counted with Spark."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [word_hashes(data, offsets)[0] for _, data, offsets in text_slices(batch.column(0))]
@@ -198,43 +205,68 @@ def count_words(texts: DataFrame, size: int = PAD - SHARED, listed: int = COUNTE
     word, n = table.column("word").to_numpy(), table.column("n").to_numpy()
     order = np.lexsort((word, -n))
     word, n = word[order].view(np.uint64), n[order]
+    size = int(VOCABULARY * float((often * words).sum()) ** 0.25)
     return word[:size], WordShares.from_counts(word[size:], n[size:], int(words[kept:].sum()), int((words[kept:] * often[kept:]).sum()))
 
 
+def _passages(texts: DataFrame) -> pa.Array:
+    """About ``WARM_UP_PASSAGES`` different passages from anywhere in the texts, long ones included."""
+    cut = texts.select("text", F.xxhash64("text").alias("mark"), F.ceil(F.length("text") / PASSAGE).alias("n")).where("n > 0")
+    share = WARM_UP_PASSAGES / (cut.agg(F.sum("n")).first()[0] or 1)
+    drawn = F.filter(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), lambda k: unit_hash("mark", k) < share)
+    passages = (cut.select("text", F.explode(drawn).alias("k"))
+                .select(F.substring("text", (F.col("k") * PASSAGE + 1).cast("int"), F.lit(PASSAGE)).alias("text")))
+    return pa.array(passages.distinct().limit(2 * WARM_UP_PASSAGES).toPandas()["text"], pa.string())
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The average of the copies of one task, by the words they saw."""
+    total, seen = 0.0, 0
+    for batch in batches:
+        for weights, n in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            total = total + np.frombuffer(weights.as_buffer(), np.float32) * float(n)
+            seen += n
+    if seen:
+        yield _copy(total / seen, seen)
+
+
+COPY = "weights binary, n long"
+
+
+def _copy(weights: np.ndarray, seen: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary()), pa.array([seen], pa.int64())], ["weights", "n"])
+
+
 def fit(docs: DataFrame, text: str = "text") -> WindowNetwork:
-    """Train on ``docs``: a warm-up on the driver, then a tenth of all words on the executors."""
+    """Train on ``docs``: a warm-up on the driver, then all words on the executors."""
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    n = max(texts.count(), 1)
     vocabulary, shares = count_words(texts)
     network = WindowNetwork(vocabulary, shares=shares)
-    sample = texts.where((unit_hash("text", F.lit("warm-up")) < WARM_UP_TEXTS / n) & (F.length("text") < 20_000)).limit(2 * WARM_UP_TEXTS)
-    for _, data, offsets in text_slices(pa.array(sample.toPandas()["text"], pa.string())):
-        own, around, _ = network.entries(data, offsets)
-        mixed = np.random.default_rng(0).permutation(len(own))
-        network.train(own[mixed], around[mixed])
-    shared = docs.sparkSession.sparkContext.broadcast((network.vocabulary[np.argsort(network.entry)], network.weights))
+
+    def learn(model: WindowNetwork, part: pa.Array) -> int:
+        seen = 0
+        for _, data, offsets in text_slices(part):
+            own, around, _ = model.entries(data, offsets)
+            mixed = np.random.default_rng(0).permutation(len(own))
+            model.train(own[mixed], around[mixed])
+            seen += len(own)
+        return seen
+
+    learn(network, _passages(texts))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = shared.value
-        copy, seen = WindowNetwork(vocabulary, weights.copy()), 0
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
-                own, around, _ = copy.entries(data, offsets)
-                drawn = np.flatnonzero(mix(np.arange(len(own), dtype=np.uint64)) < np.uint64(int(TRAIN_SHARE * 2 ** 64)))
-                drawn = np.random.default_rng(0).permutation(drawn)
-                copy.train(own[drawn], around[drawn])
-                seen += len(drawn)
+        model = WindowNetwork(vocabulary, weights.copy())
+        seen = sum(learn(model, batch.column(0)) for batch in batches)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(copy.weights.astype(float) * seen),
-                                              pa.array(np.full(len(weights), seen))], ["place", "weight", "n"])
-
-    average = (texts.mapInArrow(train, "place int, weight double, n long").groupBy("place")
-               .agg((F.sum("weight") / F.sum("n")).alias("weight")).toPandas())
-    if len(average):
-        weights = np.empty(len(average))
-        weights[average["place"]] = average["weight"]
-        network = WindowNetwork(vocabulary, weights, shares)
-    return network
+            yield _copy(model.weights, seen)
+
+    copies = keep(texts.mapInArrow(train, COPY), "trained-copies")
+    while (n := copies.count()) > 1:
+        copies = keep(copies.coalesce(-(-n // AVERAGED)).mapInArrow(_average, COPY), "averaged-copies")
+    trained = copies.first()
+    return WindowNetwork(vocabulary, np.frombuffer(trained["weights"], np.float32), shares) if trained else network
 
 
 def score(docs: DataFrame, network: WindowNetwork, text: str = "text") -> DataFrame:

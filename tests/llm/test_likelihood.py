@@ -18,8 +18,8 @@ def sentences(draw, n):
 
 def test_probabilities_sum_to_one():
     network = likelihood.WindowNetwork(np.arange(1, 4000, dtype=np.uint64))
-    own = np.arange(likelihood.PAD)
-    around = np.tile([5, 70, 900, likelihood.PAD], (len(own), 1))
+    own = np.arange(network.pad)
+    around = np.tile([5, 70, 900, network.pad], (len(own), 1))
     assert np.exp(network.log_p(own, around).astype(float)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -49,7 +49,7 @@ def test_neighbours_stay_within_a_text():
     network = likelihood.WindowNetwork(np.empty(0, np.uint64))
     _, data, offsets = next(text_slices(pa.array(["a b", "c"])))
     own, around, _ = network.entries(data, offsets)
-    pad = likelihood.PAD
+    pad = network.pad
     assert around.tolist() == [[pad, pad, own[1], pad], [pad, own[0], pad, pad], [pad] * 4]
 
 
@@ -77,3 +77,33 @@ def test_shares_of_an_entry_sum_to_one():
     others = (len(words) + 2 * 20_000) / likelihood.SHARED * np.exp(shares.log_unseen.astype(float))
     assert listed + others == pytest.approx(1, abs=1e-3)
     assert shares.log_unseen.max() < shares.log_share.max()
+
+
+def test_score_equals_a_plain_walk_through_the_words(spark):
+    draw = random.Random(11)
+    docs = spark.createDataFrame([(k, sentences(draw, 40)) for k in range(50)], "doc_id long, text string")
+    network = likelihood.fit(docs)
+    text = "Dogs chase the cat . unheard birds eat"
+    hashes = [likelihood.word_hashes(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]))[0][0] for w in text.split()]
+    entry = dict(zip(network.vocabulary.tolist(), network.entry.tolist(), strict=True))
+    entries = [entry.get(int(h), int(h) % likelihood.SHARED) for h in hashes]
+    at = lambda k: entries[k] if 0 <= k < len(entries) else network.pad
+    share = lambda x: x - np.log(np.exp(x).sum())
+    total = 0.0
+    for k, own in enumerate(entries):
+        context = np.concatenate([network.words[at(k + side)] for side in (-2, -1, 1, 2)]).astype(float)
+        hidden = np.tanh(context @ network.inner + network.inner_bias)
+        shelf, place = divmod(own, network.side)
+        total += share(hidden @ network.shelf + network.shelf_bias)[shelf]
+        total += share(hidden @ network.place[shelf] + network.place_bias[shelf])[place]
+        if own < likelihood.SHARED:
+            total += network.shares.log_p(np.array([hashes[k]]))[0]
+    found = likelihood.score(spark.createDataFrame([(1, text)], "doc_id long, text string"), network).first()["likelihood"]
+    assert found["n_words"] == 8 and found["log_likelihood"] == pytest.approx(total, rel=1e-4)
+
+
+def test_entries_grow_with_the_corpus_and_long_texts_are_sampled(spark):
+    words = " ".join(f"word{k}" for k in range(9_000))
+    sizes = [len(likelihood.count_words(spark.createDataFrame([(words,)] * n, "text string"))[0]) for n in (1, 16)]
+    assert sizes[0] == int(64 * 9_000 ** 0.25) and abs(sizes[1] - 2 * sizes[0]) <= 1
+    assert len(likelihood._passages(spark.createDataFrame([(words,)], "text string"))) == -(-len(words) // likelihood.PASSAGE)
