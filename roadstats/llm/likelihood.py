@@ -40,8 +40,8 @@ VOCABULARY = 64      # entries of their own that words have, times the fourth ro
 WIDTH = 16           # numbers an entry is described by
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
-RATE = 0.5
-BATCH = 4_096
+RATE = 0.9
+BATCH = 8_192
 # Passages of the warm-up sample and their length in characters.
 WARM_UP_PASSAGES = 2_000
 PASSAGE = 4_000
@@ -125,10 +125,11 @@ class WindowNetwork:
             around[here, k] = own[here + side]
         return own, around, ends
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        context = self.words[around].reshape(len(around), -1)
-        hidden = np.tanh(context @ self.inner + self.inner_bias)
-        return context, hidden, _log_softmax(hidden @ self.shelf + self.shelf_bias)
+    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        context = self.words.take(around.ravel(), axis=0).reshape(len(around), -1)
+        hidden = context @ self.inner
+        hidden += self.inner_bias
+        return context, np.tanh(hidden, out=hidden)
 
     def word_log_p(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-probability of each word of a slice given its neighbours, and the offsets of the texts."""
@@ -146,10 +147,10 @@ class WindowNetwork:
         for start in range(0, len(own), 1 << 15):
             here = order[start:start + (1 << 15)]
             shelf, place = own[here] // self.side, own[here] % self.side
-            _, hidden, on_shelf = self._forward(around[here])
-            found = on_shelf[np.arange(len(here)), shelf]
+            _, hidden = self._forward(around[here])
+            found = _log_share(hidden @ self.shelf + self.shelf_bias, shelf)
             for k, a, b in _runs(shelf):
-                found[a:b] += _log_softmax(hidden[a:b] @ self.place[k] + self.place_bias[k])[np.arange(b - a), place[a:b]]
+                found[a:b] += _log_share(hidden[a:b] @ self.place[k] + self.place_bias[k], place[a:b])
             out[here] = found
         return out
 
@@ -158,13 +159,13 @@ class WindowNetwork:
         for start in range(0, len(own), BATCH):
             here = start + np.argsort(own[start:start + BATCH] // self.side, kind="stable")
             n, shelf, place = len(here), own[here] // self.side, own[here] % self.side
-            context, hidden, on_shelf = self._forward(around[here])
-            error = np.exp(on_shelf)
+            context, hidden = self._forward(around[here])
+            error = _softmax(hidden @ self.shelf + self.shelf_bias)
             error[np.arange(n), shelf] -= 1
             back = error @ self.shelf.T
             steps = [(self.shelf, hidden.T @ error), (self.shelf_bias, error.sum(axis=0))]
             for k, a, b in _runs(shelf):
-                error = np.exp(_log_softmax(hidden[a:b] @ self.place[k] + self.place_bias[k]))
+                error = _softmax(hidden[a:b] @ self.place[k] + self.place_bias[k])
                 error[np.arange(b - a), place[a:b]] -= 1
                 back[a:b] += error @ self.place[k].T
                 steps += [(self.place[k], hidden[a:b].T @ error), (self.place_bias[k], error.sum(axis=0))]
@@ -177,9 +178,19 @@ class WindowNetwork:
                 weights -= (RATE / n) * gradient
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """The softmax of each row, in place."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _log_share(x: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The logarithm of one place of each row's softmax; ``x`` is overwritten."""
+    x -= x.max(axis=1, keepdims=True)
+    found = x[np.arange(len(x)), place]
+    return found - np.log(np.exp(x, out=x).sum(axis=1))
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
