@@ -137,7 +137,9 @@ class WindowNetwork:
         own, around, _ = self.entries_of(hashes, ends)
         out = self.log_p(own, around)
         shared = np.flatnonzero(own < SHARED)
-        out[shared] += self.shares.log_p(hashes[shared])
+        # Each word is looked up once, in order.
+        different, which = np.unique(hashes[shared], return_inverse=True)
+        out[shared] += self.shares.log_p(different)[which]
         return out, ends
 
     def log_p(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
