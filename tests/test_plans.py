@@ -12,7 +12,7 @@ import contextlib
 import io
 import re
 
-from roadstats.operators import messages
+from roadstats.operators import messages, stats
 from roadstats.plans import log as logjobs
 from roadstats.plans import lookup, monitoring, preparation, statistics
 
@@ -31,6 +31,12 @@ def test_station_stats_combines_map_side(spark, sf0001):
     assert "SortMergeJoin" not in plan
 
 
+def test_history_moves_sums_before_they_are_handed_to_the_days(spark, sf0001):
+    plan = plan_of(stats.stats_history(statistics.facts(spark, sf0001)))
+    after, before = plan.split("Generate explode")
+    assert "hashpartitioning" not in after and before.count("hashpartitioning") == 2
+
+
 def test_request_resolution_broadcasts_known_stations(spark, sf0001):
     plan = plan_of(lookup.resolve_station_requests(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
